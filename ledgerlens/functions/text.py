@@ -87,7 +87,8 @@ def month_label(month: Column | str) -> Column:
 
 def signed_pct_label(pct: Column | str) -> Column:
     """'+16.3%', '-4.0%', '+0.0%'; NULL for NULL."""
-    return F.format_string("%+.1f%%", col_of(pct).cast("double"))
+    p = col_of(pct)
+    return F.when(p.isNotNull(), F.format_string("%+.1f%%", p.cast("double")))
 
 
 def currency_text(amount: Column | str, symbol: str = "₱") -> Column:
