@@ -40,7 +40,7 @@ def parse_txn_dates(df: DataFrame, col: str = "txn_date") -> DataFrame:
 
 
 def dedupe_earliest_date(
-    df: DataFrame, key: str = "txn_id", date: str = "txn_date", landed: str = "received_at"
+    df: DataFrame, key: str | list[str] = "txn_id", date: str = "txn_date", landed: str = "received_at"
 ) -> DataFrame:
     """One row per key: the earliest date, NULL dates last, then the earliest
     landing time; remaining ties go to the smallest row in column order.
@@ -49,11 +49,12 @@ def dedupe_earliest_date(
     sides of the shuffle, so each map task forwards at most one row per key
     and a key repeated a million times cannot swamp one reducer.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     order = [F.col(date).asc_nulls_last()]
     if landed in df.columns:
         order.append(F.col(landed).asc_nulls_last())
-    order += [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in (key, date, landed)]
-    w = Window.partitionBy(key).orderBy(*order)
+    order += [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in (*keys, date, landed)]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 

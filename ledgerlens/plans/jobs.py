@@ -159,3 +159,10 @@ def expense_review_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, os.path.join(data_dir, "expense_lines.parquet"), os.path.join(data_dir, "budget_plan.parquet"), out
     )
 
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of 2022-2024: normal spend at close against final spend."""
+    from ledgerlens.operators import restatement
+
+    return restatement.month_close_restatement(src.expense_lines(spark, data_dir))

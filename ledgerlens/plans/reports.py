@@ -335,3 +335,13 @@ def approx_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of being flagged for held-out transactions."""
     return model.flagged_status_model(clean_ledger(spark, data_dir))
+
+
+def sliced_top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten vendors of the default slice, as the review table shows them."""
+    return slicing.sliced_top_vendors(clean_ledger(spark, data_dir))
+
+
+def anomaly_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anomaly as display text, for export from the review."""
+    return slicing.anomaly_review_table(spend.list_anomalies(clean_ledger(spark, data_dir)))
