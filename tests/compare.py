@@ -70,3 +70,11 @@ def assert_same(spark_df, data_dir: str, sql: str, places: int = 6):
         raise AssertionError(
             f"{len(a)} spark rows vs {len(b)} duckdb rows\nonly spark: {only_s}\nonly duckdb: {only_d}"
         )
+
+
+def clean_frame(data_dir: str, body: str) -> pd.DataFrame:
+    """Run `body` (a SELECT over the clean-ledger CTEs) in DuckDB as pandas."""
+    from ledgerlens.operators.reference_sql import clean_ledger_ctes
+
+    cols, rows = duckdb_rows(data_dir, "WITH " + clean_ledger_ctes() + "\n" + body)
+    return pd.DataFrame(rows, columns=cols)
