@@ -98,7 +98,13 @@ def exact_group_quantiles(df: DataFrame, value: str, by: str | None, probs: dict
     """
     g = F.col(by) if by is not None else F.lit(0)
     v = df.select(g.alias("g"), F.col(value).alias("v")).filter(F.col("g").isNotNull() & F.col("v").isNotNull())
-    counts = v.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")).withColumn("b", F.floor("v"))
+    # b is never NULL; the explicit filter keeps both uses of `counts` the
+    # same plan, so its exchange is computed once and reused.
+    counts = (
+        v.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("b", F.floor("v"))
+        .filter(F.col("b").isNotNull())
+    )
     buckets = counts.groupBy("g", "b").agg(F.sum("c").alias("c"))
     upto = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (
@@ -122,7 +128,9 @@ def exact_group_quantiles(df: DataFrame, value: str, by: str | None, probs: dict
     hit = covers(ranks[0])
     for r in ranks[1:]:
         hit = hit | covers(r)
-    targets = buckets.filter(hit).select("g", "b", F.col("start").alias("offset"), *rank_cols)
+    # At most two buckets per group and quantile: broadcast after a size
+    # check, so the value counts are never shuffled again or broadcast.
+    targets = bounded_side(buckets.filter(hit).select("g", "b", F.col("start").alias("offset"), *rank_cols))
     fine = counts.join(targets, ["g", "b"], "inner")
     within = Window.partitionBy("g", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fine = fine.withColumn("end", F.col("offset") + F.sum("c").over(within)).withColumn(

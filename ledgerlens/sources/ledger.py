@@ -79,23 +79,14 @@ def _table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input yields fewer splits than
-    there are task slots (one large unsplittable file or row group).
+def read_raw_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Raw ledger lines from a Parquet file or folder, conformed by name.
 
-    Large inputs split into many tasks and pass through unchanged; a small
-    or unsplittable one would otherwise run every map-side step (parsing,
-    pre-sorting for deduplication) in a single task.
+    Rows are not redistributed after the scan: the first shuffle (by
+    transaction id, for deduplication) spreads them, and an extra
+    round-robin exchange of every raw column costs more than it saves.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_raw_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ledger lines from a Parquet file or folder, conformed by name."""
-    return spread(conform_raw_ledger(spark.read.parquet(path)))
+    return conform_raw_ledger(spark.read.parquet(path))
 
 
 def read_budget_plan(spark: SparkSession, path: str) -> DataFrame:
