@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import cleaning, corrections, quality, spend, variance
+from ledgerlens.plans import reports
 from ledgerlens.plans.ledger_state import LedgerState
 from ledgerlens.sources import csv as csvio
 from ledgerlens.sources import ledger as src
@@ -20,18 +21,25 @@ from ledgerlens.sources.storage import materialize, scratch_path
 
 # ---------------------------------------------------------------- corrections
 
-def merged_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(before, after): the clean ledger of the lines, and after merging the
-    correction extract into the stored kept rows as batch 1."""
+def merged_state(spark: SparkSession, data_dir: str, root: str | None = None) -> LedgerState:
+    """Kept rows of the lines as batch 0 and, merged with the correction
+    extract, as batch 1."""
     state = LedgerState(spark, root or scratch_path(spark, "ledger-state"))
     state.initialize(src.expense_lines(spark, data_dir), batch=0)
     state.apply(src.expense_corrections(spark, data_dir), batch=1)
+    return state
+
+
+def merged_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(before, after): the clean ledger of the lines, and after merging the
+    correction extract into the stored kept rows as batch 1."""
+    state = merged_state(spark, data_dir, root)
     return state.clean(0), state.clean(1)
 
 
 def merge_ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ledger after upserting the correction extract."""
-    return merged_ledger(spark, data_dir)[1]
+    return merged_state(spark, data_dir).clean(1)
 
 
 def correction_impact_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +96,7 @@ def publish_changed_months(old_path: str, new: DataFrame) -> None:
 def publish_clean_ledger_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the clean ledger by year and month, then read the table back."""
     path = out or scratch_path(spark, "clean-ledger-table")
-    ledger = src.expense_lines(spark, data_dir)
-    publish_ledger(cleaning.clean_expense_ledger(ledger), path)
+    publish_ledger(reports.clean_ledger(spark, data_dir), path)
     return read_published(spark, path)
 
 
@@ -98,7 +105,7 @@ def publish_clean_ledger_table(spark: SparkSession, data_dir: str, out: str | No
 def clean_ledger_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the clean ledger as a headed CSV folder and read it back typed."""
     path = out or scratch_path(spark, "clean-ledger-csv")
-    ledger = cleaning.clean_expense_ledger(src.expense_lines(spark, data_dir)).select(
+    ledger = reports.clean_ledger(spark, data_dir).select(
         "txn_id", "txn_date", "department", "category", "vendor", "amount", "status", "memo",
         "month", "quarter", "year", "is_anomaly", "is_refund",
     )

@@ -7,6 +7,8 @@ returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,40 @@ from ledgerlens.functions.dates import calendar_parts, parse_mixed_date
 from ledgerlens.functions.money import parse_plain_decimal
 from ledgerlens.operators import approx, cleaning, duplicates, model, quality, slicing, spend, variance
 from ledgerlens.sources import ledger as src
+from ledgerlens.sources.storage import checkpoint_root, materialize
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.expense_lines(spark, data_dir)
 
 
+# Clean ledgers written in this process, keyed by application, checkpoint
+# folder, a digest of the input file list and the median method.
+_CLEAN_LEDGERS: dict[tuple, DataFrame] = {}
+
+
 def clean_ledger(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
-    return cleaning.clean_expense_ledger(src.expense_lines(spark, data_dir), method=method)
+    """The clean ledger of the lines in `data_dir`, written once per session.
+
+    Cleaning takes several shuffles (deduplication, exact group medians), so
+    the finished ledger is written to the shared checkpoint folder and every
+    report of the same session reads that table.  The key holds the input
+    file list: new or rewritten Parquet files (new part names) give a new
+    ledger.  `forget_clean_ledgers` drops the memo.
+    """
+    raw = src.expense_lines(spark, data_dir)
+    files = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), files, method)
+    ledger = _CLEAN_LEDGERS.get(key)
+    if ledger is None:
+        ledger = materialize(cleaning.clean_expense_ledger(raw, method=method), "clean-ledger")
+        _CLEAN_LEDGERS[key] = ledger
+    return ledger
+
+
+def forget_clean_ledgers() -> None:
+    """Make the next report clean its input again."""
+    _CLEAN_LEDGERS.clear()
 
 
 def clean_budget(spark: SparkSession, data_dir: str) -> DataFrame:
