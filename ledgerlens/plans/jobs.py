@@ -127,13 +127,14 @@ def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir:
     """Clean both inputs, answer the four questions, write every result
     (overwriting an earlier run) and return the overall summary read back.
 
-    The deduplicated ledger is written once and every report starts from
-    it; the clean ledger itself is written and read back before the reports
-    run, so no report recomputes the cleaning.
+    The deduplicated and clean ledgers come from the session's written
+    tables (cleaned once per input file list); the clean ledger is copied to
+    the output and read back before the reports run, so no report
+    recomputes the cleaning.
     """
     raw = src.read_raw_ledger(spark, ledger_path)
     raw_budget = src.read_budget_plan(spark, budget_path)
-    staged = materialize(cleaning.stage_ledger(raw), "review-deduplicated")
+    staged = reports.staged_ledger_of(raw)
     budget = cleaning.clean_budget_plan(raw_budget)
 
     def write(df: DataFrame, name: str) -> DataFrame:
@@ -145,7 +146,7 @@ def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir:
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    ledger = write(cleaning.finish_ledger(staged), "clean_ledger")
+    ledger = write(reports.clean_ledger_of(raw), "clean_ledger")
     budget = write(budget, "clean_budget")
     write(quality.cleaning_audit(raw, staged, raw_budget, budget), "cleaning_audit")
     write(quality.validate_clean_ledger(ledger), "validation")

@@ -23,33 +23,52 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.expense_lines(spark, data_dir)
 
 
-# Clean ledgers written in this process, keyed by application, checkpoint
-# folder, a digest of the input file list and the median method.
-_CLEAN_LEDGERS: dict[tuple, DataFrame] = {}
+# Tables written in this process, keyed by application, checkpoint folder,
+# a digest of the input file list and what was written.
+_WRITTEN: dict[tuple, DataFrame] = {}
+
+
+def _written(raw: DataFrame, what: str, build) -> DataFrame:
+    spark = raw.sparkSession
+    files = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), files, what)
+    table = _WRITTEN.get(key)
+    if table is None:
+        table = build()
+        _WRITTEN[key] = table
+    return table
+
+
+def staged_ledger_of(raw: DataFrame) -> DataFrame:
+    """The deduplicated, typed and flagged lines of `raw`, written once per
+    session and input file list."""
+    return _written(raw, "staged", lambda: materialize(cleaning.stage_ledger(raw), "deduplicated-ledger"))
+
+
+def clean_ledger_of(raw: DataFrame, method: str = "exact") -> DataFrame:
+    """The clean ledger of `raw`, written once per session and input file list."""
+    return _written(
+        raw, f"clean-{method}",
+        lambda: materialize(cleaning.finish_ledger(staged_ledger_of(raw), method), "clean-ledger"),
+    )
 
 
 def clean_ledger(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
     """The clean ledger of the lines in `data_dir`, written once per session.
 
     Cleaning takes several shuffles (deduplication, exact group medians), so
-    the finished ledger is written to the shared checkpoint folder and every
-    report of the same session reads that table.  The key holds the input
-    file list: new or rewritten Parquet files (new part names) give a new
-    ledger.  `forget_clean_ledgers` drops the memo.
+    the deduplicated lines and the finished ledger are written to the shared
+    checkpoint folder and every report of the same session reads those
+    tables.  The key holds the input file list: new or rewritten Parquet
+    files (new part names) give a new ledger.  `forget_clean_ledgers` drops
+    the memo.
     """
-    raw = src.expense_lines(spark, data_dir)
-    files = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
-    key = (spark.sparkContext.applicationId, checkpoint_root(spark), files, method)
-    ledger = _CLEAN_LEDGERS.get(key)
-    if ledger is None:
-        ledger = materialize(cleaning.clean_expense_ledger(raw, method=method), "clean-ledger")
-        _CLEAN_LEDGERS[key] = ledger
-    return ledger
+    return clean_ledger_of(src.expense_lines(spark, data_dir), method)
 
 
 def forget_clean_ledgers() -> None:
     """Make the next report clean its input again."""
-    _CLEAN_LEDGERS.clear()
+    _WRITTEN.clear()
 
 
 def clean_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +157,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts: what cleaning removed, flagged and filled."""
     raw = src.expense_lines(spark, data_dir)
     raw_budget = src.budget_plan(spark, data_dir)
-    staged = cleaning.stage_ledger(raw)
-    return quality.cleaning_audit(raw, staged, raw_budget, cleaning.clean_budget_plan(raw_budget))
+    return quality.cleaning_audit(raw, staged_ledger_of(raw), raw_budget, cleaning.clean_budget_plan(raw_budget))
 
 
 def validate_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
