@@ -25,7 +25,7 @@ def merged_state(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Kept rows of the lines as batch 0 and, merged with the correction
     extract, as batch 1."""
     state = LedgerState(spark, root or scratch_path(spark, "ledger-state"))
-    state.initialize(src.expense_lines(spark, data_dir), batch=0)
+    state.initialize_kept(reports.kept_rows_of(src.expense_lines(spark, data_dir)), batch=0)
     state.apply(src.expense_corrections(spark, data_dir), batch=1)
     return state
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import calendar_parts, parse_mixed_date
 from ledgerlens.functions.money import parse_plain_decimal
-from ledgerlens.operators import approx, cleaning, duplicates, model, quality, slicing, spend, variance
+from ledgerlens.operators import approx, cleaning, corrections, duplicates, model, quality, slicing, spend, variance
 from ledgerlens.sources import ledger as src
 from ledgerlens.sources.storage import checkpoint_root, materialize
 
@@ -39,10 +39,16 @@ def _written(raw: DataFrame, what: str, build) -> DataFrame:
     return table
 
 
+def kept_rows_of(raw: DataFrame) -> DataFrame:
+    """One line per id of `raw` (dates parsed, amounts still text), written
+    once per session and input file list."""
+    return _written(raw, "kept", lambda: materialize(corrections.kept_rows(raw), "deduplicated-ledger"))
+
+
 def staged_ledger_of(raw: DataFrame) -> DataFrame:
-    """The deduplicated, typed and flagged lines of `raw`, written once per
-    session and input file list."""
-    return _written(raw, "staged", lambda: materialize(cleaning.stage_ledger(raw), "deduplicated-ledger"))
+    """The deduplicated, typed and flagged lines of `raw`: the written kept
+    rows with amounts coerced and flags set."""
+    return cleaning.flag_amounts(cleaning.coerce_amounts(kept_rows_of(raw)))
 
 
 def clean_ledger_of(raw: DataFrame, method: str = "exact") -> DataFrame:
