@@ -21,9 +21,13 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def line_key(line: Column) -> Column:
+def stripped(line: Column) -> Column:
     """Lines are compared without the white space around them, upper and lower case apart."""
-    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
+
+
+def line_key(line: Column) -> Column:
+    return F.xxhash64(stripped(line))
 
 
 def boilerplate_lines(docs: DataFrame, key: str, host: str, text: str, most: float = MOST_PAGES, fewest: int = FEWEST_PAGES) -> DataFrame:
@@ -33,10 +37,10 @@ def boilerplate_lines(docs: DataFrame, key: str, host: str, text: str, most: flo
     line. Blank lines are never boilerplate. Only keys of lines are shuffled, and each
     (host, line) is summed before the shuffle, so a host of any size costs no more.
     """
-    filled = F.filter(lines_of(F.col(text)), lambda x: F.length(F.trim(x)) > 0)
+    filled = F.filter(F.transform(lines_of(F.col(text)), stripped), lambda x: x != "")
     lines = docs.select(
         F.col(key).alias("key"), F.col(host).alias("host"),
-        F.explode(F.array_distinct(F.transform(filled, line_key))).alias("line"))
+        F.explode(F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x)))).alias("line"))
     pages = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
     held = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= fewest)
     repeated = held.alias("l").join(pages.alias("p"), F.expr("l.host <=> p.host")).where(F.col("holding") > most * F.col("pages"))
