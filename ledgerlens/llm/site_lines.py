@@ -11,39 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.storage import materialize
+
 #: A line is boilerplate on a host if more than this share of the host's pages holds it,
 MOST_PAGES = 0.05
 #: and at least so many pages do, so that small hosts keep what two pages share by chance.
 FEWEST_PAGES = 5
 
 
-def lines_of(text: Column) -> Column:
-    return F.split(text, "\n", -1)
-
-
-def stripped(line: Column) -> Column:
-    """Lines are compared without the white space around them, upper and lower case apart."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+_BLANK = " \t\n\x0b\f\r"
 
 
-def line_key(line: Column) -> Column:
-    return F.xxhash64(stripped(line))
+def line_keys(text: Column) -> Column:
+    """A hash of each line, NULL for blank ones. Lines are compared without the white
+    space around them, upper and lower case apart."""
+    trimmed = F.transform(F.split(text, "\n", -1), lambda x: F.trim(x, F.lit(_BLANK)))
+    return F.transform(trimmed, lambda x: F.when(x != "", F.xxhash64(x)))
 
 
-def boilerplate_lines(docs: DataFrame, key: str, host: str, text: str, most: float = MOST_PAGES, fewest: int = FEWEST_PAGES) -> DataFrame:
-    """For every page with such lines: key, host and `repeated`, the line_keys of its boilerplate lines.
+def boilerplate_lines(pages: DataFrame, most: float = MOST_PAGES, fewest: int = FEWEST_PAGES) -> DataFrame:
+    """For every page with such lines: key, host and `repeated`, the keys of its boilerplate lines.
 
-    A page counts once for a line and once for its host, however often it repeats the
-    line. Blank lines are never boilerplate. Only keys of lines are shuffled, and each
-    (host, line) is summed before the shuffle, so a host of any size costs no more.
+    pages: key, host and lines, the line_keys. A page counts once for a line and once
+    for its host, however often it repeats the line. Only keys of lines are shuffled, and
+    each (host, line) is summed before the shuffle, so a host of any size costs no more.
     """
-    filled = F.filter(F.transform(lines_of(F.col(text)), stripped), lambda x: x != "")
-    lines = docs.select(
-        F.col(key).alias("key"), F.col(host).alias("host"),
-        F.explode(F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x)))).alias("line"))
-    pages = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
+    lines = pages.select("key", "host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     held = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= fewest)
-    repeated = held.alias("l").join(pages.alias("p"), F.expr("l.host <=> p.host")).where(F.col("holding") > most * F.col("pages"))
+    repeated = held.alias("l").join(totals.alias("p"), F.expr("l.host <=> p.host")).where(F.col("holding") > most * F.col("pages"))
     repeated = repeated.select("l.host", "line")
     found = lines.alias("a").join(repeated.alias("b"), F.expr("a.line = b.line AND a.host <=> b.host"))
     return found.groupBy("a.key", "a.host").agg(F.collect_set("a.line").alias("repeated"))
@@ -55,25 +51,26 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", host: str = "source",
 
     A NULL text stays NULL and drops nothing; pages without a host are one host of
     their own; rows that repeat a key and host lose the lines of each other's
-    boilerplate. All columns stay; one named n_dropped is replaced.
+    boilerplate. Blank lines stay. All columns stay; one named n_dropped is replaced.
     """
-    bad = boilerplate_lines(docs, key, host, text, most, fewest).withColumnsRenamed({"key": "_key", "host": "_host", "repeated": "_lines"})
-    kept = F.filter(lines_of(F.col(text)), lambda x: F.col("_lines").isNull() | ~F.array_contains("_lines", line_key(x)))
-    return (
-        docs.drop("n_dropped")
-        .join(bad, F.col(key).eqNullSafe(F.col("_key")) & F.col(host).eqNullSafe(F.col("_host")), "left")
-        .withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-        .withColumn("n_dropped", F.coalesce(F.size(lines_of(F.col(text))) - F.size("_kept"), F.lit(0)).cast("long"))
-        .withColumn(text, F.coalesce(F.array_join("_kept", "\n"), F.col(text)))
-        .drop("_key", "_host", "_lines", "_kept")
-    )
+    columns = docs.drop("n_dropped").columns
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    # Written, because texts may have been taken out of web pages, and the lines are read three times.
+    pages = materialize(docs.select(row, F.col(key).alias("key"), F.col(host).alias("host"), line_keys(F.col(text)).alias("lines")), "page-lines")
+    bad = boilerplate_lines(pages, most, fewest).toDF("bad_key", "bad_host", "repeated")
+    given, lines, repeated = F.col("p.row").getField(text), F.col("p.lines"), F.col("b.repeated")
+    is_bad = lambda line: F.coalesce(F.array_contains(repeated, line), F.lit(False))
+    kept = F.array_join(F.filter(F.split(given, "\n", -1), lambda x, i: ~is_bad(F.get(lines, i))), "\n")
+    return pages.alias("p").join(bad.alias("b"), F.expr("p.key <=> b.bad_key AND p.host <=> b.bad_host"), "left").select(
+        *[F.when(repeated.isNull(), given).otherwise(kept).alias(c) if c == text else F.col("p.row").getField(c).alias(c) for c in columns],
+        F.coalesce(F.size(F.filter(lines, is_bad)), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def page_text(html: Column) -> Column:
     """The lines of text that a web page shows: scripts, styles and comments go, tags that
     begin a new block break the line, the commonest character references are resolved."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
-    text = F.regexp_replace(text, r"\s+", " ")
+    text = F.regexp_replace(text, r"[^\S ]\s*| \s+", " ")
     text = F.regexp_replace(text, r"(?i)</?(p|div|li|ul|ol|h[1-6]|br|tr|table|nav|article|section|header|footer|title|head|body)\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for name, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
