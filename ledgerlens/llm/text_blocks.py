@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 #: The white space that separates words: blank, and tab to carriage return.
 WORD_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A-Z to a-z, every other byte as it is.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text_blocks import SpanHashes, blocks, code_points, texts_of
 from ledgerlens.llm.word_tokens import Encoder, Splitter, load_tokenizer
 
-#: A word is frequent if at least one word in so many is this one, in some block of about 2 MB.
+#: A word is frequent if at least one word in so many is this one, in some block of texts.
 FREQUENT = 20_000
 LEXICON_WORDS = 50_000
 
