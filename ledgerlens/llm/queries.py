@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import curriculum, language, license_scan, repeated_passages, repetition, shingle_join, site_lines, token_files, vector_links, word_lexicon
-from ledgerlens.sources.storage import scratch_path
+from ledgerlens.sources.storage import materialize, scratch_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's text without the lines that its site repeats: page_id, host, text, n_dropped."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     texts = pages.select("page_id", site_lines.page_host(F.col("url")).alias("host"), site_lines.page_text(F.col("html")).alias("text"))
+    texts = materialize(texts, "page-texts")  # taking a page apart costs more than reading its text again
     return site_lines.drop_boilerplate(texts, "page_id", "host")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.text_blocks import LOWER, Block, SpanHashes, blocks, mixed, word_spans
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import discard, materialize
 
 BITS = 1024
 #: The largest set of a band is so many times its smallest.
@@ -103,8 +103,23 @@ def signature(own: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
-def described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """For every row: doc_id, n_shingles, whole (hash of the set), signature (array of 64-bit numbers) and tiles."""
+def described(docs: DataFrame, words: int) -> DataFrame:
+    """For every row: doc_id, n_shingles and whole (hash of the set)."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                shingles, at = shingle_sets(block, words)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()),
+                    "n_shingles": np.diff(at), "whole": (sums[at[1:]] - sums[at[:-1]]).view(np.int64)})
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, whole long")
+
+
+def tiled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For every row: doc_id, n_shingles, signature (array of 64-bit numbers) and tiles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,17 +127,14 @@ def described(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 shingles, at = shingle_sets(block, words)
                 sets = [shingles[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
                 tiles = [tile_keys(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
                 signs = np.frombuffer(b"".join(map(signature, sets)), np.int64)
                 lists = lambda flat, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()),
-                    "n_shingles": np.diff(at), "whole": (sums[at[1:]] - sums[at[:-1]]).view(np.int64),
+                    "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()), "n_shingles": np.diff(at),
                     "signature": lists(signs, np.arange(len(sets) + 1) * (BITS // 64)),
                     "tiles": lists(np.concatenate(tiles), np.concatenate([[0], np.cumsum(list(map(len, tiles)))]))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, whole long, signature array<long>, tiles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, signature array<long>, tiles array<long>")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -171,10 +183,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     rows that share one are the same node; a row without one links with nothing.
     Other columns are left out.
     """
-    sets = materialize(described(docs, words, percent), "shingle-tiles")
+    sets = materialize(described(docs, words), "shingle-counts")
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    own = materialize(filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "distinct-sets")
+    firsts = docs.select("doc_id", "text").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    own = materialize(tiled(firsts, words, percent), "distinct-sets")
+    signed = materialize(own.select("doc_id", "n_shingles", "signature"), "signatures")
 
     order = Window.partitionBy("tile").orderBy("doc_id")
     tiles = (
@@ -184,13 +198,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         .select("tile", "doc_id", "first", "before")
     )
     tiles = materialize(tiles, "tiles")
-    signed = own.select("doc_id", "n_shingles", "signature")
+    discard(own)
 
-    # A few links for each document: the nearest, by signature, of those next to it or first in a tile.
-    near = tiles.select(F.explode(F.array("first", "before")).alias("a"), F.col("doc_id").alias("b")).where("a <> b").distinct()
+    # One likely link for each document: of those next to it or first in a tile, the one met in most tiles.
+    near = tiles.select(F.explode(F.array("first", "before")).alias("a"), F.col("doc_id").alias("b")).where("a <> b")
+    near = near.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
     near = near.join(signed.alias("x"), F.expr("a = x.doc_id")).join(signed.alias("y"), F.expr("b = y.doc_id")).where(may_link("x", "y", percent))
-    apart = F.expr("aggregate(zip_with(x.signature, y.signature, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)")
-    near = near.select("a", "b", apart.alias("apart")).groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
     links = materialize(linked(docs, materialize(near.select("a", "b"), "near-pairs"), words, percent), "near-links")
     groups = components(links)
 
@@ -198,6 +211,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     of = groups.select(F.col("node").alias("doc_id"), "component")
     placed = tiles.select("tile", "doc_id").join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = materialize(placed, "grouped-tiles")
+    discard(tiles)
     mixed_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("tile")
     open_tiles = placed.join(mixed_tiles, "tile", "left_semi").join(signed, "doc_id")
     rest = open_tiles.alias("x").join(open_tiles.alias("y"), F.expr("x.tile = y.tile AND x.component < y.component") & may_link("x", "y", percent))

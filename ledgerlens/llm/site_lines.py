@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.storage import materialize
-
 #: A line is boilerplate on a host if more than this share of the host's pages holds it,
 MOST_PAGES = 0.05
 #: and at least so many pages do, so that small hosts keep what two pages share by chance.
@@ -54,16 +52,19 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", host: str = "source",
     boilerplate. Blank lines stay. All columns stay; one named n_dropped is replaced.
     """
     columns = docs.drop("n_dropped").columns
-    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
-    # Written, because texts may have been taken out of web pages, and the lines are read three times.
-    pages = materialize(docs.select(row, F.col(key).alias("key"), F.col(host).alias("host"), line_keys(F.col(text)).alias("lines")), "page-lines")
-    bad = boilerplate_lines(pages, most, fewest).toDF("bad_key", "bad_host", "repeated")
-    given, lines, repeated = F.col("p.row").getField(text), F.col("p.lines"), F.col("b.repeated")
+    names = [F.col(key).alias("key"), F.col(host).alias("host")]
+    bad = boilerplate_lines(docs.select(*names, line_keys(F.col(text)).alias("lines")), most, fewest).toDF("bad_key", "bad_host", "repeated")
+    pages = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), *names)
+    given, repeated = F.col("p.row").getField(text), F.col("b.repeated")
     is_bad = lambda line: F.coalesce(F.array_contains(repeated, line), F.lit(False))
-    kept = F.array_join(F.filter(F.split(given, "\n", -1), lambda x, i: ~is_bad(F.get(lines, i))), "\n")
-    return pages.alias("p").join(bad.alias("b"), F.expr("p.key <=> b.bad_key AND p.host <=> b.bad_host"), "left").select(
-        *[F.when(repeated.isNull(), given).otherwise(kept).alias(c) if c == text else F.col("p.row").getField(c).alias(c) for c in columns],
-        F.coalesce(F.size(F.filter(lines, is_bad)), F.lit(0)).cast("long").alias("n_dropped"))
+    marked = F.transform(line_keys(given), is_bad)
+    joined = pages.alias("p").join(bad.alias("b"), F.expr("p.key <=> b.bad_key AND p.host <=> b.bad_host"), "left")
+    joined = joined.select("row", F.when(repeated.isNotNull(), marked).alias("marked"))
+    whole = F.col("row").getField(text)
+    kept = F.array_join(F.filter(F.split(whole, "\n", -1), lambda x, i: ~F.get(joined["marked"], i)), "\n")
+    cleaned = F.when(joined["marked"].isNull(), whole).otherwise(kept)
+    dropped = F.coalesce(F.size(F.filter(joined["marked"], lambda x: x)), F.lit(0)).cast("long")
+    return joined.select(*[(cleaned if c == text else F.col("row").getField(c)).alias(c) for c in columns], dropped.alias("n_dropped"))
 
 
 def page_text(html: Column) -> Column:
