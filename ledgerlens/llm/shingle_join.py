@@ -8,7 +8,8 @@ Sets are told apart without comparing all pairs of documents:
 2. Every set has a signature of BITS bits, in which each n-gram flips one. The bits in
    which two signatures differ are at most as many as the n-grams in which the sets do,
    so counting them bounds the overlap from above.
-3. What passes is settled exactly by intersecting the sorted hashes.
+3. What passes is bounded once more by bitmaps that grow with the set, since BITS bits
+   tell little about long texts, and then settled exactly by intersecting the sorted hashes.
 
 A group of near copies is joined by a few links first. Then only pairs from different
 groups are left to compare, and a group of thousands does not list all its pairs.
@@ -30,6 +31,8 @@ from ledgerlens.llm.text_blocks import LOWER, Block, SpanHashes, blocks, mixed,
 from ledgerlens.sources.storage import discard, materialize
 
 BITS = 1024
+#: Within tiles, where a set stands many times, signatures are folded to so many bits.
+TILE_BITS = 256
 #: The largest set of a band is so many times its smallest.
 BAND = 1.5
 
@@ -98,11 +101,21 @@ def tile_keys(own: np.ndarray, percent: int) -> np.ndarray:
         number += 1
 
 
-def signature(own: np.ndarray) -> bytes:
-    flips = np.bincount((own % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+def signature(own: np.ndarray, bits: int = BITS) -> bytes:
+    flips = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
+def least_difference(x: bytes, y: bytes) -> int:
+    """How many n-grams two sets differ in at least, by their signatures. Bits are powers
+    of two, so halving the longer signature gives that of the same set with fewer bits."""
+    x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) < len(y) else (y, x)
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def described(docs: DataFrame, words: int) -> DataFrame:
     """For every row: doc_id, n_shingles and whole (hash of the set)."""
 
@@ -137,9 +150,9 @@ def tiled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, signature array<long>, tiles array<long>")
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
+def may_link(a: str, b: str, percent: int, signature: str = "signature", bits: int = BITS) -> Column:
     """Whether sizes and signatures of two sets allow them to link."""
-    differ = " + ".join(f"bit_count({a}.signature[{k}] ^ {b}.signature[{k}])" for k in range(BITS // 64))
+    differ = " + ".join(f"bit_count({a}.{signature}[{k}] ^ {b}.{signature}[{k}])" for k in range(bits // 64))
     x, y = f"{a}.n_shingles", f"{b}.n_shingles"
     sizes = f"100 * least({x}, {y}) >= {percent} * greatest({x}, {y})"
     return F.expr(f"{sizes} AND ({differ}) * {100 + percent} <= {100 - percent} * ({x} + {y})")
@@ -153,9 +166,17 @@ def linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataF
         for batch in batches:
             for block in blocks(batch.column("text")):
                 shingles, at = shingle_sets(block, words)
+                sets = [shingles[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()),
-                    "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)], pa.binary())})
+                    "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()), "n": np.diff(at),
+                    "bitmap": pa.array([signature(s, 64 << (len(s) // 16).bit_length()) for s in sets], pa.binary()),
+                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y, n, m = (batch.column(c).to_pylist() for c in ("x", "y", "n", "m"))
+            keep = [least_difference(p, q) * (100 + percent) <= (100 - percent) * (k + l) for p, q, k, l in zip(x, y, n, m, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,9 +188,13 @@ def linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataF
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles binary")
+    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(collect, "doc_id long, n long, bitmap binary, shingles binary")
     sets = materialize(sets, "shingle-sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    maps = sets.select("doc_id", "n", "bitmap")
+    close = pairs.join(maps.toDF("a", "n", "x"), "a").join(maps.toDF("b", "m", "y"), "b").select("a", "b", "n", "m", "x", "y")
+    close = materialize(close.mapInArrow(bound, "a long, b long"), "close-pairs")
+    sets = sets.select("doc_id", "shingles")
+    both = close.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return both.mapInArrow(intersect, "a long, b long")
 
 
@@ -213,9 +238,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     placed = materialize(placed, "grouped-tiles")
     discard(tiles)
     mixed_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("tile")
-    open_tiles = placed.join(mixed_tiles, "tile", "left_semi").join(signed, "doc_id")
-    rest = open_tiles.alias("x").join(open_tiles.alias("y"), F.expr("x.tile = y.tile AND x.component < y.component") & may_link("x", "y", percent))
-    rest = materialize(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "other-pairs")
+    step = TILE_BITS // 64
+    folded = ", ".join(" ^ ".join(f"signature[{k}]" for k in range(i, BITS // 64, step)) for i in range(step))
+    open_tiles = placed.join(mixed_tiles, "tile", "left_semi").join(signed.selectExpr("doc_id", "n_shingles", f"array({folded}) AS folded"), "doc_id")
+    shared = F.expr("x.tile = y.tile AND x.component < y.component") & may_link("x", "y", percent, "folded", TILE_BITS)
+    rest = open_tiles.alias("x").join(open_tiles.alias("y"), shared).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    rest = rest.join(signed.alias("x"), F.expr("a = x.doc_id")).join(signed.alias("y"), F.expr("b = y.doc_id")).where(may_link("x", "y", percent))
+    rest = materialize(rest.select("a", "b"), "other-pairs")
     found = components(links.unionByName(linked(docs, rest, words, percent)))
 
     classes = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
