@@ -7,7 +7,8 @@ returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
-import hashlib
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,28 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Tables written in this process, keyed by application, checkpoint folder,
-# a digest of the input file list and what was written.
+# the state of the input files and what was written.
 _WRITTEN: dict[tuple, DataFrame] = {}
 
 
+def _files_state(raw: DataFrame) -> tuple | None:
+    """Tells one state of the files behind `raw` from another by their names,
+    sizes and times of change; None for rows that don't come from files."""
+    # Spark names files as URIs and takes paths in which some characters are patterns.
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in raw.inputFiles()]
+    if not paths:
+        return None
+    listed = raw.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return tuple(listed.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(digest)).first())
+
+
 def _written(raw: DataFrame, what: str, build) -> DataFrame:
     spark = raw.sparkSession
-    files = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
-    key = (spark.sparkContext.applicationId, checkpoint_root(spark), files, what)
+    state = _files_state(raw)
+    if state is None:
+        return build()
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), state, what)
     table = _WRITTEN.get(key)
     if table is None:
         table = build()
@@ -41,7 +56,7 @@ def _written(raw: DataFrame, what: str, build) -> DataFrame:
 
 def kept_rows_of(raw: DataFrame) -> DataFrame:
     """One line per id of `raw` (dates parsed, amounts still text), written
-    once per session and input file list."""
+    once per session and state of the input files."""
     return _written(raw, "kept", lambda: materialize(corrections.kept_rows(raw), "deduplicated-ledger"))
 
 
@@ -52,7 +67,7 @@ def staged_ledger_of(raw: DataFrame) -> DataFrame:
 
 
 def clean_ledger_of(raw: DataFrame, method: str = "exact") -> DataFrame:
-    """The clean ledger of `raw`, written once per session and input file list."""
+    """The clean ledger of `raw`, written once per session and state of the input files."""
     return _written(
         raw, f"clean-{method}",
         lambda: materialize(cleaning.finish_ledger(staged_ledger_of(raw), method), "clean-ledger"),
@@ -65,9 +80,8 @@ def clean_ledger(spark: SparkSession, data_dir: str, method: str = "exact") -> D
     Cleaning takes several shuffles (deduplication, exact group medians), so
     the deduplicated lines and the finished ledger are written to the shared
     checkpoint folder and every report of the same session reads those
-    tables.  The key holds the input file list: new or rewritten Parquet
-    files (new part names) give a new ledger.  `forget_clean_ledgers` drops
-    the memo.
+    tables.  New, replaced or changed input files give a new ledger.
+    `forget_clean_ledgers` drops the memo.
     """
     return clean_ledger_of(src.expense_lines(spark, data_dir), method)
 
@@ -133,9 +147,7 @@ def flag_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _impute(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    raw = src.expense_lines(spark, data_dir)
-    kept = cleaning.dedupe_earliest_date(cleaning.parse_txn_dates(cleaning.drop_blank_ids(raw)))
-    typed = cleaning.coerce_amounts(kept).select(
+    typed = cleaning.coerce_amounts(kept_rows_of(src.expense_lines(spark, data_dir))).select(
         "txn_id", "department", "amount", F.col("amount").isNull().alias("was_null")
     )
     filled = cleaning.impute_group_median(typed, "amount", "department", method)

@@ -9,10 +9,12 @@ when it is absent (tests and local runs).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import weakref
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -22,23 +24,40 @@ _SCRATCH: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary(
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up on the context."""
-    root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or context.getConf().get(_CONF, None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError(f"{_CONF} is not set; name a shared folder for intermediate data")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or make one for a local run."""
-    root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-        spark.conf.set(_CONF, root)
+    """The configured checkpoint folder. Only a session whose executors run in
+    this very process gets a new local one where none is set."""
+    context = spark.sparkContext
+    configured = spark.conf.get(_CONF, None) or context.getConf().get(_CONF, None) or context.getCheckpointDir()
+    if not configured and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
     return checkpoint_root(spark)
 
 
+def read_if_present(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing has been written there.
+
+    A folder without files, as a first write that was cut off leaves it, counts
+    as nothing. Any other failure to read is raised: it must not look like an
+    empty table.
+    """
+    try:
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "ledgerlens", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="ledgerlens-tests")
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-"))
     ensure_checkpoint_dir(s)
     yield s
 

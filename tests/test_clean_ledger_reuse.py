@@ -1,6 +1,7 @@
 """The report functions clean a folder's ledger once per session and clean
 again when the input files change."""
 import os
+import shutil
 import tempfile
 
 from ledgerlens.operators import cleaning
@@ -38,6 +39,19 @@ def test_changed_input_is_cleaned_again(spark, small_dir):
     assert sorted(map(repr, before)) != sorted(map(repr, reports.department_spend_totals(spark, work).collect()))
 
 
+def test_file_replaced_in_place_is_cleaned_again(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="ledgerlens-reuse-")
+    file = os.path.join(work, "expense_lines.parquet")
+    shutil.copyfile(os.path.join(small_dir, "expense_lines.parquet"), file)
+    before = reports.clean_ledger(spark, work).count()
+    part = os.path.join(work, "half")
+    spark.read.parquet(file).where("hash(txn_id) % 2 = 0").coalesce(1).write.parquet(part)
+    shutil.copyfile(next(os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")), file)
+    after = reports.clean_ledger(spark, work)
+    assert 0 < after.count() < before
+    assert after.count() == cleaning.clean_expense_ledger(src.expense_lines(spark, work), reuse=False).count()
+
+
 def test_forget_drops_the_memo(spark, small_dir):
     first = reports.clean_ledger(spark, small_dir)
     reports.forget_clean_ledgers()
