@@ -31,6 +31,11 @@ def parse_mixed_date(c: Column | str) -> Column:
     )
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever time zone the session shows it in."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86400).cast("int"))
+
+
 def calendar_parts(date: Column | str) -> dict[str, Column]:
     """month, quarter and year of a date column, NULL for NULL."""
     d = col_of(date)

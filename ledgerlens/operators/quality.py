@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.functions.dates import parse_mixed_date
+from ledgerlens.functions.dates import parse_mixed_date, utc_date
 from ledgerlens.functions.money import PARSED_TYPE, SUM_TYPE, money_sum, parse_plain_decimal
 from ledgerlens.functions.text import is_blank
 from ledgerlens.operators.variance import normal_spend
@@ -100,10 +101,19 @@ def line_quality_issues(raw: DataFrame) -> DataFrame:
     return flagged.select("txn_id", "source_file", "received_at", F.explode(issues).alias("issue"))
 
 
+def row_digest(rows: DataFrame) -> F.Column:
+    """SHA-256 of all of a row's values; NULL and empty text differ."""
+    values = [
+        F.unix_micros(f"`{f.name}`").alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f"`{f.name}`")
+        for f in rows.schema.fields
+    ]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
 def extract_file_audit(raw: DataFrame) -> DataFrame:
     """Per landed extract file: rows, problems, exact copies, landing window
     and the parsed total.  Exact copies are counted as rows minus distinct
-    whole rows, via a (file, whole row) aggregate that is combined map-side."""
+    digests of whole rows, so long texts are not shuffled."""
     flagged = _issue_flags(raw)
     nb = ~F.col("blank_id")
     per_file = flagged.groupBy("source_file").agg(
@@ -115,7 +125,8 @@ def extract_file_audit(raw: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"),
         F.sum(F.when(nb, F.col("parsed_amount"))).cast("decimal(38,3)").alias("parsed_total"),
     )
-    distinct_rows = raw.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = raw.select("source_file", row_digest(raw).alias("digest")).distinct()
+    distinct_rows = distinct_rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
     return per_file.join(distinct_rows, "source_file", "left").select(
         "source_file", "rows", "blank_ids", "bad_dates", "bad_amounts",
         (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_copies"),
@@ -156,11 +167,11 @@ def late_posting_summary(raw: DataFrame) -> DataFrame:
     """Per landing month (UTC): lines landed, dated, late (> 30 days after
     the parsed date), their parsed money and the largest lag."""
     rows = raw.filter(~is_blank("txn_id")).select(
-        F.year("received_at").alias("landed_year"),
-        F.month("received_at").alias("landed_month"),
+        F.year(utc_date("received_at")).alias("landed_year"),
+        F.month(utc_date("received_at")).alias("landed_month"),
         parse_mixed_date("txn_date").alias("d"),
         parse_plain_decimal("amount", PARSED_TYPE).alias("a"),
-        F.to_date("received_at").alias("r"),
+        utc_date("received_at").alias("r"),
     )
     lag = F.datediff("r", "d")
     late = lag > 30

@@ -47,12 +47,8 @@ def top_vendors(ledger: DataFrame, k: int = 10) -> DataFrame:
 
 
 def list_anomalies(ledger: DataFrame) -> DataFrame:
-    """Every anomaly, refunds included; presented by signed amount descending."""
-    return (
-        ledger.filter(F.col("is_anomaly"))
-        .select(*ANOMALY_COLUMNS)
-        .orderBy(F.col("amount").desc_nulls_last(), F.col("txn_id"))
-    )
+    """Every anomaly, refunds included, in no particular order."""
+    return ledger.filter(F.col("is_anomaly")).select(*ANOMALY_COLUMNS)
 
 
 def refunds_by_department(ledger: DataFrame) -> DataFrame:
@@ -140,12 +136,15 @@ def department_category_cube(ledger: DataFrame) -> DataFrame:
     """Normal spend for every subset of (department, category, year).
 
     level_mask is Spark's grouping_id: bit 4 department, 2 category, 1 year
-    set when that column is rolled up.
+    set when that column is rolled up.  Rows are summed up first, so only the
+    groups are expanded into subsets.
     """
-    return normal_spend(ledger).cube("department", "category", "year").agg(
+    keys = ["department", "category", "year"]
+    groups = normal_spend(ledger).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), money_sum("amount").alias("spend"))
+    return groups.cube(*keys).agg(
         F.grouping_id().cast("int").alias("level_mask"),
-        F.count(F.lit(1)).alias("txn_count"),
-        money_sum("amount").alias("total_spend"),
+        F.sum("n").alias("txn_count"),
+        money_sum("spend").alias("total_spend"),
     ).select("department", "category", "year", "level_mask", "txn_count", "total_spend")
 
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, corrections, quality, spend, variance
+from ledgerlens.operators import cleaning, corrections, quality, restatement, spend, variance
 from ledgerlens.plans import reports
 from ledgerlens.plans.ledger_state import LedgerState
 from ledgerlens.sources import csv as csvio
 from ledgerlens.sources import ledger as src
-from ledgerlens.sources.storage import materialize, scratch_path
+from ledgerlens.sources.storage import materialize, read_if_present, scratch_path
 
 
 # ---------------------------------------------------------------- corrections
@@ -30,11 +31,10 @@ def merged_state(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return state
 
 
-def merged_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+def merged_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(before, after): the clean ledger of the lines, and after merging the
     correction extract into the stored kept rows as batch 1."""
-    state = merged_state(spark, data_dir, root)
-    return state.clean(0), state.clean(1)
+    return reports.clean_ledger(spark, data_dir), merged_state(spark, data_dir).clean(1)
 
 
 def merge_ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +62,11 @@ def publish_ledger(ledger: DataFrame, path: str) -> None:
     With dynamic partition overwrite only the (year, month) folders present
     in `ledger` are replaced; other months keep their contents, and a rerun
     replaces rather than doubles rows.  NULL dates land in the default
-    partition folder and read back as NULL.
+    partition folder and read back as NULL.  Rows are gathered by month, and
+    a month too large for one task is split over several.
     """
-    spark = ledger.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        ledger.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    gathered = ledger.hint("rebalance", F.col("year"), F.col("month"))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -84,19 +80,30 @@ def changed_months(old: DataFrame, new: DataFrame) -> DataFrame:
     return diff.select(*keys).distinct()
 
 
-def publish_changed_months(old_path: str, new: DataFrame) -> None:
-    """Rewrite only the (year, month) groups whose rows changed."""
-    spark = new.sparkSession
-    old = read_published(spark, old_path)
-    touched = changed_months(old, new)
-    cond = [new[k].eqNullSafe(touched[k]) for k in ["year", "month"]]
-    publish_ledger(materialize(new.join(touched, cond, "left_semi"), "changed-months"), old_path)
+def publish_changed_months(path: str, new: DataFrame) -> None:
+    """Rewrite only the (year, month) groups of the published table whose rows changed."""
+    touched = materialize(changed_months(read_published(new.sparkSession, path), new), "touched-months")
+    same_month = F.expr("n.year <=> t.year AND n.month <=> t.month")
+    rows = materialize(new.alias("n").join(touched.alias("t"), same_month, "left_semi"), "changed-months")
+    publish_ledger(rows, path)
+    # A month without rows any more has nothing to replace its old ones with, so an empty file does.
+    emptied = touched.alias("t").join(rows.alias("n"), same_month, "left_anti").collect()  # one row per month
+    for month in emptied:
+        folder = "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in month.asDict().items())
+        rows.drop("year", "month").limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def publish_clean_ledger_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the clean ledger by year and month, then read the table back."""
+    """Publish the clean ledger by year and month, then read the table back.
+
+    Where `out` already holds a published ledger, only its changed months are
+    rewritten."""
     path = out or scratch_path(spark, "clean-ledger-table")
-    publish_ledger(reports.clean_ledger(spark, data_dir), path)
+    ledger = reports.clean_ledger(spark, data_dir)
+    if read_if_present(spark, path) is None:
+        publish_ledger(ledger, path)
+    else:
+        publish_changed_months(path, ledger)
     return read_published(spark, path)
 
 
@@ -123,17 +130,23 @@ REVIEW_OUTPUTS = (
 
 
 def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir: str,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", source_fmt: str = "parquet") -> DataFrame:
     """Clean both inputs, answer the four questions, write every result
     (overwriting an earlier run) and return the overall summary read back.
 
+    The inputs are Parquet or headed CSV (`source_fmt`), the results too (`fmt`).
+
     The deduplicated and clean ledgers come from the session's written
     tables (cleaned once per input file list); the clean ledger is copied to
     the output and read back before the reports run, so no report
     recomputes the cleaning.
     """
-    raw = src.read_raw_ledger(spark, ledger_path)
-    raw_budget = src.read_budget_plan(spark, budget_path)
+    if source_fmt == "csv":
+        raw = src.conform_raw_ledger(csvio.read_csv_text(spark, ledger_path))
+        raw_budget = src.conform_raw_budget(csvio.read_csv_text(spark, budget_path))
+    else:
+        raw = src.read_raw_ledger(spark, ledger_path)
+        raw_budget = src.read_budget_plan(spark, budget_path)
     staged = reports.staged_ledger_of(raw)
     budget = cleaning.clean_budget_plan(raw_budget)
 
@@ -171,6 +184,4 @@ def expense_review_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of 2022-2024: normal spend at close against final spend."""
-    from ledgerlens.operators import restatement
-
-    return restatement.month_close_restatement(src.expense_lines(spark, data_dir))
+    return restatement.month_close_restatement(src.expense_lines(spark, data_dir), reports.clean_ledger(spark, data_dir))
