@@ -6,8 +6,8 @@ remaining columns).  A minimum is associative and idempotent, so
 
     keep(keep(lines) + corrections) == keep(lines + corrections)
 
-and applying the same corrections twice changes nothing.  The merge can
-therefore start from the stored kept rows instead of the whole history.
+and applying the same corrections twice changes nothing.  The merge therefore
+needs the stored kept rows of the corrected ids only.
 Imputation and department names are derived from the merged kept rows.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import SUM_TYPE
 from ledgerlens.operators import cleaning
+from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.sources.storage import materialize
 
 COMPARED = ("txn_date", "department", "category", "vendor", "amount", "status")
 
@@ -27,10 +29,22 @@ def kept_rows(raw: DataFrame) -> DataFrame:
     return cleaning.dedupe_earliest_date(cleaning.parse_txn_dates(cleaning.drop_blank_ids(raw)))
 
 
-def merge_kept(kept: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Upsert raw correction lines into kept rows under the cleaning order."""
-    incoming = cleaning.parse_txn_dates(cleaning.drop_blank_ids(corrections)).select(*kept.columns)
-    return cleaning.dedupe_earliest_date(kept.unionByName(incoming))
+def changed_rows(kept: DataFrame, changes: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """The kept rows of every id in `raw` or in earlier `changes` to `kept`.
+
+    Only rows of `kept` whose id is in `raw` are compared; the others are read,
+    but not shuffled while the ids of `raw` are few enough to broadcast.
+    """
+    incoming = materialize(kept_rows(raw).select(*kept.columns), "incoming-lines")
+    rivals = kept.join(broadcast_if_small(incoming.select("txn_id")), "txn_id", "left_semi").select(*kept.columns)
+    rows = rivals.unionByName(incoming)
+    return cleaning.dedupe_earliest_date(rows if changes is None else rows.unionByName(changes))
+
+
+def replace_rows(kept: DataFrame, changes: DataFrame) -> DataFrame:
+    """`kept` with the rows of `changes` in place of those with the same id."""
+    others = kept.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_anti")
+    return others.select(*kept.columns).unionByName(changes)
 
 
 def clean_from_kept(kept: DataFrame, method: str = "exact") -> DataFrame:
@@ -39,6 +53,13 @@ def clean_from_kept(kept: DataFrame, method: str = "exact") -> DataFrame:
     return cleaning.finish_ledger(staged, method)
 
 
+def anomalies_from_kept(kept: DataFrame) -> DataFrame:
+    """The clean ledger's anomalies. They have amounts of their own, so none
+    waits for a median and no other row is needed."""
+    staged = cleaning.flag_amounts(cleaning.coerce_amounts(kept)).filter("is_anomaly")
+    return cleaning.finish_ledger(staged)
+
+
 def correction_impact_by_department(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per department: normal spend, refunds and anomalies before and after,
     and how many ids changed or arrived (counted under their new department)."""

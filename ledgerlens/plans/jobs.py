@@ -22,24 +22,24 @@ from ledgerlens.sources.storage import materialize, read_if_present, scratch_pat
 
 # ---------------------------------------------------------------- corrections
 
-def merged_state(spark: SparkSession, data_dir: str, root: str | None = None) -> LedgerState:
-    """Kept rows of the lines as batch 0 and, merged with the correction
-    extract, as batch 1."""
+def merge_ledger_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The clean ledger after upserting the correction extract.
+
+    root: folder of the ledger's kept rows. The corrections are merged into
+    what it holds; merging them again, also after a run that was cut off,
+    changes nothing. A new folder starts with the extract's lines.
+    """
     state = LedgerState(spark, root or scratch_path(spark, "ledger-state"))
-    state.initialize_kept(reports.kept_rows_of(src.expense_lines(spark, data_dir)), batch=0)
-    state.apply(src.expense_corrections(spark, data_dir), batch=1)
-    return state
+    if state.latest() is None:
+        state.start(reports.kept_rows_of(src.expense_lines(spark, data_dir)))
+    state.apply(src.expense_corrections(spark, data_dir), state.latest() + 1)
+    return state.clean()
 
 
 def merged_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(before, after): the clean ledger of the lines, and after merging the
-    correction extract into the stored kept rows as batch 1."""
-    return reports.clean_ledger(spark, data_dir), merged_state(spark, data_dir).clean(1)
-
-
-def merge_ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean ledger after upserting the correction extract."""
-    return merged_state(spark, data_dir).clean(1)
+    correction extract into it, written because both are read several times."""
+    return reports.clean_ledger(spark, data_dir), materialize(merge_ledger_corrections(spark, data_dir), "merged-ledger")
 
 
 def correction_impact_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,8 +113,9 @@ def normalize_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_blank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines that carry a transaction id, unchanged."""
-    return cleaning.drop_blank_ids(src.expense_lines(spark, data_dir)).select(*[c for c, _ in src.RAW_LEDGER_COLUMNS])
+    """Raw lines whose transaction id holds more than spaces, unchanged."""
+    lines = src.expense_lines(spark, data_dir).select(*[c for c, _ in src.RAW_LEDGER_COLUMNS])
+    return lines.filter(F.trim("txn_id") != F.lit(""))
 
 
 def parse_txn_dates(spark: SparkSession, data_dir: str) -> DataFrame:
