@@ -58,8 +58,21 @@ class Slice:
 DEFAULT_SLICE = Slice()
 
 
+def in_slice(ledger: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
+    return normal_spend(ledger).filter(sl.predicate())
+
+
 def slice_spend_lines(ledger: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
-    return normal_spend(ledger).filter(sl.predicate()).select(*SLICE_COLUMNS)
+    return in_slice(ledger, sl).select(*SLICE_COLUMNS)
+
+
+def slice_totals(ledger: DataFrame) -> DataFrame:
+    """The ledger summed up to what slices and their panels tell apart. amount is
+    a group's sum; lines and amounts count its lines and those with an amount."""
+    keys = ["department", "month", "status", "category", "vendor", "is_refund", "is_anomaly"]
+    return ledger.groupBy(*keys).agg(
+        F.sum("amount").cast(SUM_TYPE).alias("amount"), F.count(F.lit(1)).alias("lines"), F.count("amount").alias("amounts")
+    )
 
 
 def sliced_budget(ledger: DataFrame, budget: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
@@ -76,14 +89,16 @@ def sliced_budget(ledger: DataFrame, budget: DataFrame, sl: Slice = DEFAULT_SLIC
     return chosen
 
 
-def sliced_kpis(ledger: DataFrame, budget: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
+def sliced_kpis(ledger: DataFrame, budget: DataFrame, sl: Slice = DEFAULT_SLICE, lines: Column | None = None) -> DataFrame:
     """Slice spend, chosen departments' budget, variance, percent (0 unless
     the budget is positive), label, and the unsliced anomaly count and refund
-    total -- all from one pass over the ledger."""
-    in_slice = sl.predicate() & ~F.col("is_refund") & ~F.col("is_anomaly")
+    total -- all from one pass over the ledger.  lines: how many ledger lines
+    a row stands for, one by default."""
+    chosen = sl.predicate() & ~F.col("is_refund") & ~F.col("is_anomaly")
+    anomalous = F.when(F.col("is_anomaly"), F.lit(1) if lines is None else lines)
     facts = ledger.agg(
-        money_sum0(F.when(in_slice, F.col("amount"))).alias("total_actual"),
-        F.count_if(F.col("is_anomaly")).cast("bigint").alias("anomaly_count"),
+        money_sum0(F.when(chosen, F.col("amount"))).alias("total_actual"),
+        F.coalesce(F.sum(anomalous), F.lit(0)).cast("bigint").alias("anomaly_count"),
         money_sum0(F.when(F.col("is_refund"), F.col("amount"))).alias("refund_total"),
     )
     plan = sliced_budget(ledger, budget, sl).agg(money_sum0("budget_amount").alias("total_budget"))
@@ -99,7 +114,7 @@ def sliced_kpis(ledger: DataFrame, budget: DataFrame, sl: Slice = DEFAULT_SLICE)
 
 def sliced_budget_vs_actual(ledger: DataFrame, budget: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
     """Per department on both sides: slice spend against its whole budget."""
-    actual = slice_spend_lines(ledger, sl).groupBy("department").agg(money_sum0("amount").alias("actual_spend"))
+    actual = in_slice(ledger, sl).groupBy("department").agg(money_sum0("amount").alias("actual_spend"))
     plan = sliced_budget(ledger, budget, sl).groupBy("department").agg(money_sum0("budget_amount").alias("total_budget"))
     joined = actual.join(plan, "department", "inner")
     return joined.select(
@@ -136,14 +151,14 @@ def filter_domains(ledger: DataFrame) -> DataFrame:
 
 
 def sliced_monthly_trend(ledger: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
-    return slice_spend_lines(ledger, sl).groupBy("department", "month").agg(money_sum0("amount").alias("spend")).select(
+    return in_slice(ledger, sl).groupBy("department", "month").agg(money_sum0("amount").alias("spend")).select(
         "department", "month", month_label("month").alias("month_label"), "spend"
     )
 
 
 def sliced_category_spend(ledger: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataFrame:
     return (
-        slice_spend_lines(ledger, sl)
+        in_slice(ledger, sl)
         .filter(F.col("category").isNotNull())
         .groupBy("department", "category")
         .agg(money_sum0("amount").alias("total_spend"))
@@ -151,11 +166,12 @@ def sliced_category_spend(ledger: DataFrame, sl: Slice = DEFAULT_SLICE) -> DataF
     )
 
 
-def sliced_top_vendors(ledger: DataFrame, sl: Slice = DEFAULT_SLICE, k: int = 10) -> DataFrame:
+def sliced_top_vendors(ledger: DataFrame, sl: Slice = DEFAULT_SLICE, k: int = 10, amounts: Column | None = None) -> DataFrame:
     """Top vendors of a slice with display headers; spend shown as currency
-    text, counting non-NULL amounts.  Formatting happens after the limit."""
-    groups = known_vendors(slice_spend_lines(ledger, sl)).groupBy("vendor", "department").agg(
-        money_sum0("amount").alias("spend"), F.count("amount").alias("n")
+    text, counting non-NULL amounts.  Formatting happens after the limit.
+    amounts: how many amounts a row stands for, by default its own."""
+    groups = known_vendors(in_slice(ledger, sl)).groupBy("vendor", "department").agg(
+        money_sum0("amount").alias("spend"), (F.count("amount") if amounts is None else F.sum(amounts)).alias("n")
     )
     top = groups.orderBy(F.col("spend").desc(), "vendor", "department").limit(k)
     return top.select(

@@ -1,51 +1,54 @@
 """Serve many slice requests against one loaded, typed ledger.
 
-The clean ledger and budget are built once and kept in memory (spilling to
-disk) for the life of the session; each request compiles its slice to
-predicates over the cached rows and returns the review panels as small
-DataFrames.  If an executor is lost its cached blocks are rebuilt from the
-deduplicated ledger written under the checkpoint folder, not from the raw
-extract.
+The clean ledger is summed up once to what slices tell apart, and every panel
+of every request is answered from those few rows.  They are written under the
+checkpoint folder, so a lost executor costs nothing and there is no cache to
+hold; closing the session deletes them.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import slicing, spend
 from ledgerlens.operators.slicing import Slice
 from ledgerlens.plans import reports
+from ledgerlens.sources.storage import discard, materialize
 
 
 class SliceSession:
     def __init__(self, ledger: DataFrame, budget: DataFrame):
-        self.ledger = ledger.persist(StorageLevel.MEMORY_AND_DISK)
-        self.budget = budget.persist(StorageLevel.MEMORY_AND_DISK)
+        self.ledger = ledger
+        self.totals = materialize(slicing.slice_totals(ledger), "slice-totals")
+        self.budget = materialize(budget, "slice-budget")
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "SliceSession":
+    def load(cls, spark: SparkSession, data_dir: str) -> SliceSession:
         return cls(reports.clean_ledger(spark, data_dir), reports.clean_budget(spark, data_dir))
 
     def domains(self) -> DataFrame:
-        return slicing.filter_domains(self.ledger)
+        return slicing.filter_domains(self.totals)
 
     def panels(self, sl: Slice = slicing.DEFAULT_SLICE) -> dict[str, DataFrame]:
-        """Every panel of the review for one slice."""
-        ledger, budget = self.ledger, self.budget
+        """Every panel that depends on the slice."""
+        totals, budget = self.totals, self.budget
         return {
-            "kpis": slicing.sliced_kpis(ledger, budget, sl),
-            "budget_vs_actual": slicing.sliced_budget_vs_actual(ledger, budget, sl),
-            "monthly_trend": slicing.sliced_monthly_trend(ledger, sl),
-            "category_spend": slicing.sliced_category_spend(ledger, sl),
-            "top_vendors": slicing.sliced_top_vendors(ledger, sl),
-            "anomalies": slicing.anomaly_review_table(spend.list_anomalies(ledger)),
+            "kpis": slicing.sliced_kpis(totals, budget, sl, lines=F.col("lines")),
+            "budget_vs_actual": slicing.sliced_budget_vs_actual(totals, budget, sl),
+            "monthly_trend": slicing.sliced_monthly_trend(totals, sl),
+            "category_spend": slicing.sliced_category_spend(totals, sl),
+            "top_vendors": slicing.sliced_top_vendors(totals, sl, amounts=F.col("amounts")),
         }
 
+    def anomalies(self) -> DataFrame:
+        """The panel that is the same for every slice."""
+        return slicing.anomaly_review_table(spend.list_anomalies(self.ledger))
+
     def close(self) -> None:
-        self.ledger.unpersist()
-        self.budget.unpersist()
+        discard(self.totals, self.budget)
 
 
 # A day of typical requests: the default view, each quarter, one approval
@@ -62,14 +65,17 @@ SAMPLE_REQUESTS = {
 
 
 def interactive_slice_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the sample requests from one session: the KPI row of each,
-    tagged with the request name."""
+    """Answer the sample requests from one session: request, panel and content,
+    a row of that panel as JSON. The anomalies, which no slice narrows, have no
+    request."""
     session = SliceSession.load(spark, data_dir)
-    rows = [
-        session.panels(sl)["kpis"].select(F.lit(name).alias("request"), "*")
-        for name, sl in SAMPLE_REQUESTS.items()
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+
+    def rows(request: str | None, panel: str, content: DataFrame) -> DataFrame:
+        return content.select(
+            F.lit(request).cast("string").alias("request"), F.lit(panel).alias("panel"), F.to_json(F.struct("*")).alias("content")
+        )
+
+    answers = [rows(name, panel, content) for name, sl in SAMPLE_REQUESTS.items() for panel, content in session.panels(sl).items()]
+    answered = materialize(reduce(DataFrame.unionByName, [*answers, rows(None, "anomalies", session.anomalies())]), "slice-answers")
+    session.close()
+    return answered
