@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.storage import materialize
 
 
+def least_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0..count-1 the least one that it reaches over the links a[i], b[i]."""
+    root = np.arange(count)
+    while True:
+        low = np.minimum(root[a], root[b])
+        if (root[a] == root[b]).all():
+            return root
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join the same nodes as a batch's links do: each node with the least one it reaches."""
     for batch in batches:
         if not batch.num_rows:
             continue
         nodes, ends = np.unique(np.concatenate([batch.column("a").to_numpy(), batch.column("b").to_numpy()]), return_inverse=True)
-        a, b = ends[: batch.num_rows], ends[batch.num_rows :]
-        root = np.arange(len(nodes))
-        while True:
-            low = np.minimum(root[a], root[b])
-            if (root[a] == root[b]).all():
-                break
-            np.minimum.at(root, root[a], low)
-            np.minimum.at(root, root[b], low)
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_reached(len(nodes), ends[: batch.num_rows], ends[batch.num_rows :])
         some = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.RecordBatch.from_pydict({"a": nodes[some], "b": nodes[root[some]]})
 

@@ -4,6 +4,10 @@ Each pass gives every vector a row of bits, the sides of random planes on which
 lies, and sorts all vectors by them. Vectors with a small angle share their first bits
 more often than not and come to stand near each other. Each vector is compared exactly
 with the next WINDOW vectors; what one pass parts, another brings together.
+
+The passes settle which vectors belong together. How many links each one has is
+counted afterwards, exactly, between all vectors of a group: a group wider than a
+window has far more links than the windows see.
 """
 
 from __future__ import annotations
@@ -17,13 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components
+from ledgerlens.llm.components import components, least_reached
 from ledgerlens.sources.storage import materialize
 
 WINDOW = 1024
 BITS = 64
 #: The share of pairs right at the threshold that the passes should find.
 RECALL = 0.995
+#: Links are counted between blocks of about so many vectors.
+BLOCK = 8192
 
 
 def passes_for(vectors: int, cosine: float, recall: float = RECALL) -> int:
@@ -81,8 +87,9 @@ def sorted_passes(vectors: DataFrame, passes: int) -> DataFrame:
     return ordered.join(F.broadcast(bases), "part").select("id", "vector", (F.col("place") + F.col("base")).alias("place"))
 
 
-def close_pairs(vectors: DataFrame, cosine: float, passes: int) -> DataFrame:
-    """Distinct pairs a < b of ids whose vectors have at least this cosine, found within the windows of the passes."""
+def close_groups(vectors: DataFrame, cosine: float, passes: int) -> DataFrame:
+    """Links a, b that join the ids whose vectors have at least this cosine within the windows
+    of the passes: no more than one for each vector of a window, however many are close."""
 
     def compare(group: pa.Table) -> pa.Table:
         vector, id = group.column("vector").combine_chunks(), group.column("id").to_numpy()
@@ -92,11 +99,13 @@ def close_pairs(vectors: DataFrame, cosine: float, passes: int) -> DataFrame:
             unit = _unit(vector.take(pa.array(rows)))
             own = np.flatnonzero(~ahead[rows])
             i, j = np.nonzero(unit[own] @ unit.T >= cosine)
-            left.append(id[rows[own[i]]])
-            right.append(id[rows[j]])
+            root = least_reached(len(rows), own[i], j)
+            some = np.flatnonzero(root != np.arange(len(rows)))
+            left.append(id[rows[some]])
+            right.append(id[rows[root[some]]])
         a, b = np.concatenate(left), np.concatenate(right)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        other = a != b
+        return pa.table({"a": a[other], "b": b[other]})
 
     # A window's vectors meet each other and those of the next window.
     window = F.floor(F.col("place") / WINDOW)
@@ -105,28 +114,73 @@ def close_pairs(vectors: DataFrame, cosine: float, passes: int) -> DataFrame:
     return placed.groupBy("window").applyInArrow(compare, "a long, b long").distinct()
 
 
+def count_links(members: DataFrame, cosine: float) -> DataFrame:
+    """id and others, the sum of `copies` over all other vectors of its component with at least this cosine.
+
+    members: id, vector, copies and component. A large component is dealt into blocks, and
+    each pair of blocks is a task's work; small components share a block. Only counts leave a task.
+    """
+
+    def count(group: pa.Table) -> pa.Table:
+        vector = group.column("vector").combine_chunks()
+        id, component, part = (group.column(c).to_numpy() for c in ("id", "component", "part"))
+        copies = group.column("copies").to_numpy().astype(np.float64)
+        others = np.zeros(len(id))
+        for rows in _by_length(vector):
+            unit = _unit(vector.take(pa.array(rows)))
+            first = part[rows] == part.min()
+            alone = first.all() and group.column("low")[0] == group.column("high")[0]
+            left = np.flatnonzero(first)
+            right = left if alone else np.flatnonzero(~first)
+            to, weight = unit[right].T, copies[rows[right]]
+            for at in range(0, len(left), 1024):
+                own = left[at : at + 1024]
+                near = (unit[own] @ to >= cosine) & (component[rows[own]][:, None] == component[rows[right]])
+                if alone:
+                    near[np.arange(len(own)), at + np.arange(len(own))] = False
+                near = near.astype(np.float64)
+                others[rows[own]] += near @ weight
+                if not alone:
+                    others[rows[right]] += copies[rows[own]] @ near
+        return pa.table({"id": id, "others": others.astype(np.int64)})
+
+    sizes = materialize(members.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component-sizes")
+    small = sizes.where(F.col("size") <= BLOCK // 2).agg(F.sum("size")).first()[0] or 0
+    large = F.col("size") > BLOCK // 2
+    shared = F.pmod(F.xxhash64("component"), F.lit(small // (BLOCK // 8) + 1))
+    parts = F.when(large, F.ceil(F.col("size") / BLOCK)).otherwise(1)
+    dealt = members.join(sizes, "component").select(
+        "id", "vector", "copies", "component", large.alias("large"), F.when(large, F.col("component")).otherwise(shared).alias("team"),
+        parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).alias("part"))
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    met = met.select("id", "vector", "copies", "component", "part", "large", "team", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
+    counted = met.groupBy("large", "team", "low", "high").applyInArrow(count, "id long, others long")
+    return counted.groupBy("id").agg(F.sum("others").alias("others"))
+
+
 def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9, recall: float = RECALL) -> DataFrame:
     """One row per row of `rows`: its key, n_links (other vectors linked directly),
     component_id (smallest key reachable over links, itself included) and kept (whether that is its own).
 
     Equal vectors are compared once and count as often as they occur. Vectors that are NULL,
     empty or zero, or hold a NULL or non-finite number, link with nothing, nor do vectors of
-    different lengths. No pair below `cosine` is linked; of groups much larger than WINDOW
-    some direct links may be missed. Other columns are left out.
+    different lengths. No pair below `cosine` is linked, and within a component every link
+    counts. Two groups joined by a single pair are taken for one with a probability of
+    `recall` at least. Other columns are left out.
     """
     finite = f"forall({vector}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists({vector}, x -> x <> 0)"
     given = rows.select(F.col(key).alias("id"), F.expr(f"CASE WHEN {finite} THEN {vector} END").alias("vector"))
     given = given.withColumn("same", F.when(F.col("vector").isNotNull() & F.col("id").isNotNull(), F.xxhash64("vector")))
     classes = given.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"), F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"))
     classes = materialize(classes, "distinct-vectors")
-    pairs = materialize(close_pairs(classes.select("id", "vector"), cosine, passes_for(classes.count(), cosine, recall)), "vector-pairs")
-    copies = classes.select("id", "copies")
-    ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = ends.join(copies.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
+    links = close_groups(classes.select("id", "vector"), cosine, passes_for(classes.count(), cosine, recall))
+    groups = components(links).withColumnRenamed("node", "id")
+    groups = materialize(groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct()), "vector-groups")
+    others = count_links(classes.select("id", "vector", "copies").join(groups, "id"), cosine)
     found = (
         classes.select("same", "id", "copies")
-        .join(others.withColumnRenamed("a", "id"), "id", "left")
-        .join(components(pairs).withColumnRenamed("node", "id"), "id", "left")
+        .join(others, "id", "left")
+        .join(groups, "id", "left")
         .select(F.col("same").alias("_same"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
     )
     return (

@@ -38,6 +38,21 @@ def test_recall_beyond_one_window(spark, monkeypatch):
     assert 0.97 * (near.sum() - 3000) <= found <= near.sum() - 3000
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.04])
+def test_every_link_of_a_group_wider_than_the_windows(spark, monkeypatch, spread):
+    """A made-up group of distinct close vectors that holds a third of the rows, some of them twice."""
+    monkeypatch.setattr(vector_links, "WINDOW", 64)
+    monkeypatch.setattr(vector_links, "BLOCK", 400)
+    pick = np.random.default_rng(2)
+    vectors = pick.standard_normal((3000, 64))
+    vectors[::3] = pick.standard_normal(64) + spread * 10 * pick.standard_normal((1000, 64))
+    vectors[1:90:3] = vectors[:90:3]
+    near = cosines(vectors) >= 0.9
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_links.link_vectors(rows.repartition(4)).collect()}
+    assert [got[i] for i in range(3000)] == (near.sum(axis=1) - 1).tolist()
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0]), (7, [nan, 1.0]), (8, [inf, 1.0]), (9, [None, 1.0]),
