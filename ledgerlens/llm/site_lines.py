@@ -4,17 +4,25 @@ Menus, notices and calls to subscribe stand on a large share of one site's pages
 while a line that is common in the whole corpus may be fine on a site where it is
 rare. So each line is judged by its site: the pages of a host that hold the line,
 divided by all pages of the host.
+
+Copies of one article share all their lines too, but those are content. Pages whose
+text is nearly all repeated lines therefore don't count: a line is boilerplate only if
+the other pages of the host repeat it as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.storage import materialize
+
 #: A line is boilerplate on a host if more than this share of the host's pages holds it,
 MOST_PAGES = 0.05
 #: and at least so many pages do, so that small hosts keep what two pages share by chance.
 FEWEST_PAGES = 5
+#: A page is a copy if repeated lines make up at least this share of its text.
+COPIED = 0.8
 
 
 _BLANK = " \t\n\x0b\f\r"
@@ -30,16 +38,32 @@ def line_keys(text: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, most: float = MOST_PAGES, fewest: int = FEWEST_PAGES) -> DataFrame:
     """For every page with such lines: key, host and `repeated`, the keys of its boilerplate lines.
 
-    pages: key, host and lines, the line_keys. A page counts once for a line and once
-    for its host, however often it repeats the line. Only keys of lines are shuffled, and
-    each (host, line) is summed before the shuffle, so a host of any size costs no more.
+    pages: key, host, lines, the line_keys, and widths, the length of each line. A page counts
+    once for a line and once for its host, however often it repeats the line. Only keys of lines
+    are shuffled, and each (host, line) is summed before the shuffle, so a host of any size costs no more.
     """
-    lines = pages.select("key", "host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+    own = F.array_distinct(F.filter(F.arrays_zip("lines", "widths"), lambda x: x["lines"].isNotNull()))
+    lines = pages.select("key", "host", own.alias("own"))
+    lines = lines.select("key", "host", F.aggregate("own", F.lit(0).cast("long"), lambda n, x: n + x["widths"]).alias("width"), F.explode("own").alias("own"))
+    lines = lines.select("key", "host", "width", F.col("own.lines").alias("line"), F.col("own.widths").alias("part"))
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     held = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= fewest)
     repeated = held.alias("l").join(totals.alias("p"), F.expr("l.host <=> p.host")).where(F.col("holding") > most * F.col("pages"))
     repeated = repeated.select("l.host", "line")
-    found = lines.alias("a").join(repeated.alias("b"), F.expr("a.line = b.line AND a.host <=> b.host"))
+    found = lines.alias("a").join(repeated.alias("b"), F.expr("a.line = b.line AND a.host <=> b.host")).select("a.*")
+    page = Window.partitionBy("key", "host", "width")
+    found = (
+        found.repartition("key", "host", "width").groupBy("key", "host", "width", "line", "part").agg(F.count(F.lit(1)).alias("times"))
+        .withColumn("copied", F.sum("part").over(page) >= COPIED * F.col("width"))
+        .withColumn("first", F.col("line") == F.min("line").over(page))
+        .select("key", "host", "line", "times", "copied", "first")
+    )
+    found = materialize(found, "repeated-lines")
+    copies = found.where("copied AND first").groupBy("host").agg(F.sum("times").alias("copies"))
+    others = totals.alias("p").join(copies.alias("c"), F.expr("p.host <=> c.host"), "left").select("p.host", (F.col("pages") - F.coalesce("copies", F.lit(0))).alias("pages"))
+    held = found.where("NOT copied").groupBy("host", "line").agg(F.sum("times").alias("holding")).where(F.col("holding") >= fewest)
+    repeated = held.alias("l").join(others.alias("p"), F.expr("l.host <=> p.host")).where(F.col("holding") > most * F.col("pages")).select("l.host", "line")
+    found = found.alias("a").join(repeated.alias("b"), F.expr("a.line = b.line AND a.host <=> b.host"))
     return found.groupBy("a.key", "a.host").agg(F.collect_set("a.line").alias("repeated"))
 
 
@@ -49,11 +73,12 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", host: str = "source",
 
     A NULL text stays NULL and drops nothing; pages without a host are one host of
     their own; rows that repeat a key and host lose the lines of each other's
-    boilerplate. Blank lines stay. All columns stay; one named n_dropped is replaced.
+    boilerplate. Blank lines stay, and so do articles that many pages copy. All columns stay; one named n_dropped is replaced.
     """
     columns = docs.drop("n_dropped").columns
     names = [F.col(key).alias("key"), F.col(host).alias("host")]
-    bad = boilerplate_lines(docs.select(*names, line_keys(F.col(text)).alias("lines")), most, fewest).toDF("bad_key", "bad_host", "repeated")
+    widths = F.transform(F.split(text, "\n", -1), F.length)
+    bad = boilerplate_lines(docs.select(*names, line_keys(F.col(text)).alias("lines"), widths.alias("widths")), most, fewest).toDF("bad_key", "bad_host", "repeated")
     pages = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), *names)
     given, repeated = F.col("p.row").getField(text), F.col("b.repeated")
     is_bad = lambda line: F.coalesce(F.array_contains(repeated, line), F.lit(False))

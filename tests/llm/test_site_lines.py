@@ -34,6 +34,20 @@ def test_lines_go_where_their_own_site_repeats_them(spark):
     assert dropped[0] == 1 and dropped[100] == 0 and dropped[101] == 0 and dropped[103] == 1
 
 
+def test_copied_articles_stay(spark):
+    """A third of a source are copies and near copies of one made-up article; all its pages have a menu."""
+    article = [samples.sentence(i, 12) for i in range(10)]
+    rows = []
+    for i in range(90):
+        own = [samples.sentence(100 + 10 * i + k, 12) for k in range(10)]
+        if i % 3 == 0:
+            own = article if i % 2 else [*article[:4], own[0], *article[5:]]
+        rows.append((i, "site", "\n".join(["menu", *own])))
+    rows.append((90, "site", "menu"))
+    got = site_lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: text[5:] for i, _, text in rows}
+
+
 def test_odd_rows_keep_their_number_and_columns(spark):
     docs = samples.table(spark, line="1", host="'x'", pages="2", key="3", repeated="4")
     got = site_lines.drop_boilerplate(docs, fewest=2)
