@@ -38,8 +38,15 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document of the mix, with digests of them and of what they decode to."""
-    return word_lexicon.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"), ids=True)
+    """The token ids of every document of the mix, with digests of them and of what they decode to.
+
+    `position` sorts them in training order. That is the order of the mix's files and of the
+    rows in them, which a reader of several files does not keep.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("int")
+    position = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select("doc_id", "text", position.alias("position"))
+    return word_lexicon.encode_and_decode(placed, tokenizer_file("word_bpe_49k.json"), ids=True, beside=("position",))
 
 
 STAGES = [

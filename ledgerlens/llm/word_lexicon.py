@@ -169,16 +169,19 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str, most: int = LEXICON_WO
     return name
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str, most: int = LEXICON_WORDS, ids: bool = False, texts: bool = False) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, most: int = LEXICON_WORDS, ids: bool = False, texts: bool = False,
+                      beside: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned
     32-bit integers) and decoded_sha256 (of the decoded text in UTF-8); with
     `ids` and `texts` also ids (array<int>) and decoded. A NULL or empty text has no ids and
-    decodes to an empty text; repeated rows each give a row; other columns are left out.
+    decodes to an empty text; repeated rows each give a row; of the other columns only
+    those named in `beside` stay.
     """
     lexicon = compile_lexicon(docs, tokenizer_path, most)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * ids + ", decoded string" * texts
+    schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in beside)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
@@ -201,6 +204,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, most: int = LEXICON_
                     columns["ids"] = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(own.view(np.int32)))
                 if texts:
                     columns["decoded"] = pa.array(decoded, pa.string())
+                for c in beside:
+                    columns[c] = batch.column(c)[block.first : block.last]
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text", *beside).mapInArrow(run, schema)

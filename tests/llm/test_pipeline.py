@@ -5,7 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from ledgerlens.llm import repetition
+from ledgerlens.llm import curriculum, repetition
 from ledgerlens.sources.storage import materialize
 from tests.llm import samples
 
@@ -32,6 +32,20 @@ def test_stages_hand_documents_on(spark, small_dir):
     assert sorted(ids(tokens)) == sorted(ids(mixed)) and tokens.where("n_tokens <> size(ids)").count() == 0
 
 
+def test_positions_follow_the_order_of_training(spark):
+    """Made-up documents whose mix takes several files."""
+    docs = materialize(samples.table(spark, [(i, samples.sentence(i, 5 + i * 7 % 90), "en", "abc"[i % 3], 1) for i in range(300)]), "order-test")
+    moments = [(at, r.doc_id) for r in curriculum.mix(docs).collect() for at in r.positions]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = materialize(corpus_pipeline.source_mix(spark, docs, ""), "order-test")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 1
+    tokens = corpus_pipeline.token_ids(spark, mixed, "")
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == [doc for _, doc in sorted(moments)]
+
+
 @pytest.mark.parametrize("rows", [samples.ODD, []])
 def test_odd_and_no_documents(spark, rows):
     assert len(stages(spark, samples.table(spark, rows, n_words="1"))) == 6
