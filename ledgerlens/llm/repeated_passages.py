@@ -132,55 +132,32 @@ def settled_spans(rows: DataFrame, length: int) -> DataFrame:
 
 
 def compared_spans(docs: DataFrame, rows: DataFrame, length: int) -> DataFrame:
-    """key, start and stop of the repeated strings of the rows to compare. Their text is
-    brought together by half string, and its strings are counted where they meet."""
+    """key, start and stop of the repeated strings of the rows to compare. Every string is a row
+    of hashes and is counted by itself, so a half string that many documents share is no task of its own."""
     wanted = rows.where("compare").groupBy("key").agg(F.collect_list(F.struct("half", "place", "settled")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 lists = batch.column("wanted").slice(block.first, block.last - block.first)
-                flat = lists.flatten()
                 document = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-                half, place, settled = flat.flatten()
-                begin = block.offsets[document] + (place.to_numpy() >> 16)
-                end = begin + (place.to_numpy() & 65535) + length
-                whole = block.data.tobytes()
+                half, place, settled = lists.flatten().flatten()
+                place = place.to_numpy()
+                strings = (place & 65535) + 1
+                row = np.repeat(np.arange(len(place)), strings)
+                start = (place >> 16)[row] + np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+                at = block.offsets[document[row]] + start
                 yield pa.RecordBatch.from_pydict({
-                    "half": half, "settled": settled, "place": place,
-                    "key": batch.column("key").to_numpy()[block.first : block.last][document],
-                    "passage": pa.array([whole[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary())})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            passages = batch.column("passage")
-            ends = np.frombuffer(passages.buffers()[1], np.int32)[passages.offset : passages.offset + len(passages) + 1].astype(np.int64)
-            data = np.frombuffer(passages.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-            place = batch.column("place").to_numpy()
-            strings = (place & 65535) + 1
-            within = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-            at = np.repeat(ends[:-1] - ends[0], strings) + within
-            settled = np.repeat(batch.column("settled").to_numpy(zero_copy_only=False), strings)
-            found.append((SpanHashes(data).of(at, at + length), settled, np.repeat(batch.column("key").to_numpy(), strings), np.repeat(place >> 16, strings) + within))
-        if not found:
-            return
-        string, settled, key, start = (np.concatenate(x) for x in zip(*found, strict=True))
-        codes, _ = pd.factorize(string)
-        again = (np.bincount(codes, 1 + settled)[codes] > 1) & ~settled
-        key, start = key[again], start[again]
-        # Neighbouring strings make one span.
-        cut = np.ones(len(key), bool)
-        cut[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
-        first = np.flatnonzero(cut)
-        last = np.append(first[1:], len(key)) - 1 if len(first) else first
-        yield pa.RecordBatch.from_pydict({"key": key[first], "start": start[first], "stop": start[last] + length})
+                    "half": half.to_numpy()[row], "string": SpanHashes(block.data).of(at, at + length).view(np.int64),
+                    "settled": settled.to_numpy(zero_copy_only=False)[row],
+                    "key": batch.column("key").to_numpy()[block.first : block.last][document[row]], "start": start})
 
     texts = docs.join(wanted, "key").select("key", "text", "wanted")
-    passages = texts.mapInArrow(cut, "half long, settled boolean, place long, key long, passage binary")
-    return passages.repartition("half").mapInArrow(compare, "key long, start long, stop long")
+    strings = materialize(texts.mapInArrow(cut, "half long, string long, settled boolean, key long, start long"), "open-strings")
+    times = F.sum(F.when(F.col("settled"), 2).otherwise(1))  # a settled row stands for several
+    # Written, so that the join below can split a string that very many documents hold.
+    again = materialize(strings.groupBy("half", "string").agg(times.alias("times")).where("times > 1").select("half", "string"), "repeated-strings")
+    return strings.where("NOT settled").join(again, ["half", "string"]).select("key", "start", (F.col("start") + length).alias("stop"))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_bytes: bool = False) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import repeated_passages
+from ledgerlens.sources.storage import materialize
 from tests.llm import samples
 
 
@@ -50,6 +52,23 @@ def test_documents_at_full_length(spark, small_dir):
     assert found(docs, 200) == plain(rows, 200)
 
 
+def test_a_notice_on_every_document_is_many_tasks_work(spark):
+    """Made-up documents that begin alike and go on differently."""
+    notice = samples.sentence(1, 60)[:240]
+    rows = [(i, notice + samples.sentence(2 + i, 60)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert found(docs, 200) == plain(rows, 200)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        texts = materialize(docs.withColumn("key", F.xxhash64("doc_id", "text")), "notice-test")
+        open_rows = materialize(repeated_passages.ranked_rows(repeated_passages.anchored_classes(texts, 200)), "notice-test")
+        spans = repeated_passages.compared_spans(texts, open_rows, 200)
+        work = [r.n for r in spans.groupBy(F.spark_partition_id()).agg(F.sum(F.expr("stop - start - 199")).alias("n")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(work) >= 400 and max(work) < sum(work) / 2
+
+
 def test_odd_rows(spark):
     docs = samples.table(spark, key="1", half="2", place="'x'", starts="3")
     rows = [r[:2] for r in samples.ODD]
