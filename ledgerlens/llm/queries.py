@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import curriculum, language, license_scan, repeated_passages, repetition, shingle_join, site_lines, token_files, vector_links, word_lexicon
+from ledgerlens.llm import curriculum, filter_audit, language, license_scan, repeated_passages, repetition, shingle_join, site_lines, token_files, toxicity, vector_codes, vector_links, word_lexicon
 from ledgerlens.sources.storage import materialize, scratch_path
 
 
@@ -78,3 +78,22 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in every document."""
     return license_scan.scan_licenses(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def filter_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from every source's documents in each order they may run in."""
+    return filter_audit.audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of eight parts for every embedding, and how far it is from it."""
+    return vector_codes.encode_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet")).drop("label")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.ToxicityModel.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    rows = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return toxicity.score_texts(rows, model).select("doc_id", "held_out", "score", "predicted")
