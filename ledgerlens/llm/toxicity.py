@@ -9,7 +9,6 @@ beginnings that labelled texts have shown to be toxic.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import letter_words
-from ledgerlens.llm.text_blocks import Block, SpanHashes, blocks, texts_of
+from ledgerlens.llm.text_blocks import LOWER, Block, SpanHashes, blocks, texts_of, word_spans
 from ledgerlens.operators.joins import bounded_side
 from ledgerlens.sources.storage import discard, materialize
 
 #: Characters that stand for letters, and the letters.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou",
+    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
 }
 #: Log probabilities of what a disguise does to a letter; writing it as it is costs nothing.
 REPLACED, DOUBLED, REPEATED, SET_APART, LEFT_OUT = -1.5, -5.0, -0.5, -0.5, -7.0
@@ -38,19 +37,18 @@ PARTED = -2.5
 
 # The language model knows a to z, the edge of a word, and every other letter as one.
 _EDGE, _REST, _SIGNS = 0, 27, 28
-#: Rows of three or more single characters, and words of up to 100 characters in which a look-alike stands beside a
-#: letter, a letter three times in a row, or marks between letters. Three equal symbols after a word are decoration.
-_DISGUISED = re.compile(
-    r"""(?<!\S)(?:\S[ \t]){2,}\S[.,;:?!"')]*(?!\S)
-      | (?<!\S)(?=\S*(?:[^\W\d_](?!(.)\1\1)[0-9@$|+(€£*] | [0-9@$!|+(€£*][^\W\d_] | ([^\W\d_])\2\2 | [^\W\d_][.\-_~'][^\W\d_][.\-_~'][^\W\d_]))
-        \S{2,100}(?!\S)""", re.VERBOSE | re.IGNORECASE)
 _EDGES = ".,;:?!\"')("
 #: Restored words kept per worker.
 MOST_RESTORED = 200_000
 
+_of = lambda chars: np.isin(np.arange(256), list(chars.encode()))
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
-_MARK = np.isin(np.arange(256), list(b".-_~' \t"))
-_LOOKALIKE = np.isin(np.arange(256), [c.encode()[-1] for c in LOOKALIKES])
+_BEFORE = _of("".join(LOOKALIKES))
+_AFTER = _BEFORE & ~_of("!(|")  # after a letter these are mostly punctuation
+_MARK = _of(".-_~'")
+_TAIL = _of(_EDGES)
+#: Longer runs without white space are no disguised words.
+LONGEST_WORD = 100
 
 #: Learning reads about so many labelled documents at most, chosen by a hash of their ids.
 MOST_LABELLED = 150_000
@@ -65,16 +63,37 @@ TRUSTED = 0.5
 CUTS = 1000
 
 
-def may_hold_disguises(block: Block) -> np.ndarray:
-    """Which texts of the block hold anything that a disguised word could begin with; most hold nothing of that kind."""
-    data = block.data
-    if len(data) < 3:
-        return np.zeros(block.last - block.first, bool)
-    letter, lookalike, mark = _LETTER[data], _LOOKALIKE[data], _MARK[data]
-    found = (letter[1:-1] & (lookalike[:-2] | lookalike[2:])) | (letter[1:-1] & mark[:-2] & mark[2:])
-    found |= letter[1:-1] & (data[:-2] | 32 == data[1:-1] | 32) & (data[2:] | 32 == data[1:-1] | 32)
-    upto = np.concatenate([[0, 0], np.cumsum(found), [found.sum()]])
-    return upto[block.offsets[1:]] > upto[block.offsets[:-1]]
+def disguised_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of what may be disguised words: words in which a look-alike stands beside a
+    letter, a letter three times in a row, or marks between letters; and rows of three or more
+    single characters. Three equal symbols in a row are decoration."""
+    starts, ends = word_spans(block)
+    data = np.concatenate([block.data, np.zeros(4, np.uint8)])
+    letter, mark, lower = _LETTER[data], _MARK[data], LOWER[data]
+    same = np.append(lower[1:] == lower[:-1], False)
+
+    def holds(found: np.ndarray, width: int) -> np.ndarray:
+        upto = np.concatenate([[0], np.cumsum(found)])
+        return upto[np.maximum(ends - width + 1, starts)] > upto[starts]
+
+    replaced = (letter[:-4] & _AFTER[data[1:-3]] & ~(same[1:-3] & same[2:-2])) | (_BEFORE[data[:-4]] & letter[1:-3])
+    apart = letter[:-4] & mark[1:-3] & letter[2:-2] & mark[3:-1] & letter[4:]
+    word = holds(replaced, 2) | holds(letter[:-4] & same[:-4] & same[1:-3], 3) | holds(apart, 5)
+    length = ends - starts
+    word &= (length > 1) & (length <= LONGEST_WORD)
+
+    # A row: each of its characters is followed by one blank, and the last may have a sentence's end after it.
+    single, document = length == 1, block.documents_of(starts)
+    last = single | ((length == 2) & _TAIL[data[starts + 1]])
+    joined = np.zeros(len(starts) + 1, bool)
+    joined[1:-1] = single[:-1] & last[1:] & (starts[1:] - ends[:-1] == 1) & np.isin(data[ends[:-1]], [9, 32]) & (document[1:] == document[:-1])
+    first, end = np.flatnonzero(~joined[:-1] & joined[1:]), np.flatnonzero(joined[:-1] & ~joined[1:])
+    letters = np.concatenate([[0], np.cumsum(letter)])
+    row = (end - first >= 2) & (letters[ends[end]] - letters[starts[first]] >= 2)
+    first, end = first[row], end[row]
+    begin = np.concatenate([starts[word], starts[first]])
+    order = np.argsort(begin)
+    return begin[order], np.concatenate([ends[word], ends[end]])[order]
 
 
 def _sign(letters: np.ndarray) -> np.ndarray:
@@ -125,7 +144,7 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The text with its disguised words as they were meant, in lower case; all else stays as it is."""
-        return _DISGUISED.sub(lambda m: self.word(m[0]), text)
+        return restored_texts(next(blocks(pa.array([text]))), self)[0]
 
     def word(self, written: str) -> str:
         """The most probable reading of a disguised word, or of a row of single letters."""
@@ -173,11 +192,24 @@ class Restorer:
 
 def restored_texts(block: Block, restorer: Restorer) -> list[str]:
     texts = texts_of(block)
-    for i in np.flatnonzero(may_hold_disguises(block)).tolist():
-        texts[i] = restorer.restore(texts[i])
+    starts, ends = disguised_spans(block)
+    document = block.documents_of(starts)
+    for first, last in zip(*_runs(document), strict=True):
+        whole, base = block.text(i := int(document[first])), int(block.offsets[document[first]])
+        pieces, done = [], 0
+        for a, b in zip((starts[first:last] - base).tolist(), (ends[first:last] - base).tolist(), strict=True):
+            pieces += [whole[done:a], restorer.word(whole[a:b].decode("utf-8", "replace")).encode("utf-8", "replace")]
+            done = b
+        texts[i] = b"".join([*pieces, whole[done:]]).decode("utf-8", "replace")
     return texts
 
 
+def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
+    """Where each run of equal values begins and ends."""
+    cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
+    return ([0, *cuts], [*cuts, len(values)]) if len(values) else ([], [])
+
+
 def sign_counts(block: Block, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The signs of each text of a block of restored texts: the document, a hash of the
     word or beginning, and how often it stands there, 1 to TIMES; a row for each number up to that."""

@@ -1,7 +1,6 @@
 """Restoring disguised words, and scores of texts that were not learned from."""
 
 import random
-import re
 
 import pyarrow as pa
 import pytest
@@ -68,11 +67,16 @@ def test_scores_of_other_texts(spark, model):
     assert all(any(w in r.restored.lower() for w in ABUSE) for r in got if r.toxic)
 
 
-def test_no_text_with_a_disguise_is_passed_over():
-    texts = [t for _, t, *_ in samples.ODD if t] + [f"{w} x" for w in ("a1b", "i.d.o", "s t u", "looong", "@b", "b@", "é3", "NnN")]
-    for block in blocks(pa.array(texts)):
-        maybe = toxicity.may_hold_disguises(block)
-        assert all(m for m, t in zip(maybe, texts, strict=True) if toxicity._DISGUISED.search(t) and re.search(r"[^\W\d_]", t))
+def test_what_may_be_disguised():
+    found = ["a1b", "x@y", "b@", "i.d.o", "s t u", "looong!", "é3", "NnN", "s t u p,", "a$$", "5o"]
+    others = ["a b", "tree", "1 2 3", "12,5", "need", "word$$$", "what!!", "f(x", "a\nb\nc", "A-Z", "x" * 101, "don't", ""]
+    texts = [t for x in (*found, *others) for t in (x, f"and {x} then", "s t")]
+    for limit in (1, 10**6):
+        spans = []
+        for block in blocks(pa.array(texts), limit):
+            starts, ends = toxicity.disguised_spans(block)
+            spans += [(block.first + int(d), block.data[a:b].tobytes().decode()) for a, b, d in zip(starts, ends, block.documents_of(starts), strict=True)]
+        assert spans == [(i, x) for i, x in enumerate(x for x in found for _ in range(3)) if i % 3 < 2]
 
 
 def test_odd_rows(spark, model):
