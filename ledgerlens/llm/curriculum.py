@@ -79,7 +79,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, schedules: tuple[
     lies in that part are taken once more. So a source's words miss its target by
     less than a document. Documents without words, NULL texts among them, are not
     taken. Results depend on the rows alone, not on how they are partitioned;
-    repeated rows of one doc_id and text are taken alike.
+    repeated rows of one doc_id and text are documents of their own.
     """
     sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw")), "sizes")
     sizes = sizes.withColumn("bucket", F.pmod("draw", F.lit(GROUPS)))
@@ -106,7 +106,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, schedules: tuple[
 
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The rows of `docs` as often as the mix takes them, in the order of training."""
-    taken = mixed.where("times > 0").select(F.col("doc_id").alias("_id"), F.col("draw").alias("_draw"), F.explode("positions").alias("_at")).distinct()
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc_id", "text") == F.col("_draw")))
-    return rows.repartitionByRange("_at").sortWithinPartitions("_at", "_id").select(*[docs[c] for c in docs.columns])
+    """The rows of `docs` as often as the mix takes them, in the order of training. Rows that
+    repeat a doc_id and text share the positions that the mix gives them, each one once."""
+    taken = mixed.where("times > 0").select("doc_id", "draw", F.explode("positions").alias("at")).distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("draw"))
+    rows = rows.alias("r").join(taken.alias("t"), F.expr("r.row.doc_id <=> t.doc_id AND r.draw = t.draw")).select("row", "t.*")
+    # The range keeps equal positions together, so finding repeated rows takes no further shuffle.
+    once = Window.partitionBy("at", "doc_id", "draw").orderBy(F.xxhash64("row", "at"))
+    ordered = rows.repartitionByRange("at").withColumn("nth", F.row_number().over(once)).where("nth = 1").sortWithinPartitions("at", "doc_id")
+    return ordered.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -107,10 +107,10 @@ def scan_block(block: Block, notices: list[Notice]) -> tuple[dict[str, list], li
     found: dict[tuple[int, str, int], tuple[int, int, int]] = {}
     for n in notices:
         starts = sorted({at - shift for shift, part in n.parts for at in _places(whole, part)})
-        done = -1
+        done = None
         for start in starts:
             # The notice begins within `edits` places of where this part puts it.
-            if start <= done:
+            if done is not None and start <= done:
                 continue
             d = int(np.searchsorted(begin, max(start, 0) + len(n.text) // 2, side="right")) - 1
             low = max(int(begin[d]), start - n.edits - 1)

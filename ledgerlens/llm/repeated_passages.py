@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_blocks import Block, SpanHashes, blocks, mixed
-from ledgerlens.sources.storage import materialize
+from ledgerlens.sources.storage import discard, materialize
 
 LENGTH = 200
 GRAM = 16
@@ -157,7 +157,10 @@ def compared_spans(docs: DataFrame, rows: DataFrame, length: int) -> DataFrame:
     times = F.sum(F.when(F.col("settled"), 2).otherwise(1))  # a settled row stands for several
     # Written, so that the join below can split a string that very many documents hold.
     again = materialize(strings.groupBy("half", "string").agg(times.alias("times")).where("times > 1").select("half", "string"), "repeated-strings")
-    return strings.where("NOT settled").join(again, ["half", "string"]).select("key", "start", (F.col("start") + length).alias("stop"))
+    spans = strings.where("NOT settled").join(again, ["half", "string"]).select("key", "start", (F.col("start") + length).alias("stop"))
+    spans = materialize(spans, "compared-spans")
+    discard(strings, again)
+    return spans
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_bytes: bool = False) -> DataFrame:
@@ -170,8 +173,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_bytes: bo
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     rows = materialize(ranked_rows(anchored_classes(texts, length)), "repeated-rows")
-    spans = settled_spans(rows, length).unionByName(compared_spans(texts, rows, length))
-    spans = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    compared = compared_spans(texts, rows, length)
+    spans = settled_spans(rows, length).unionByName(compared)
+    spans = materialize(spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")), "repeated-spans")
+    discard(rows, compared)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,10 @@ BITS = 1024
 TILE_BITS = 256
 #: The largest set of a band is so many times its smallest.
 BAND = 1.5
+#: A tile of more documents than this tells little by itself.
+COMMON = 50
+#: A band and the room in it are kept as one number, band * ROOMS + room + 1.
+ROOMS = 4096
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,12 +83,13 @@ def band(number: int, percent: int) -> tuple[int, int, int]:
     return most, parts + spare, spare
 
 
-def tile_keys(own: np.ndarray, percent: int) -> np.ndarray:
-    """The tiles of one set: keys of its parts in each band that a linked set may be in."""
+def tile_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles of one set: keys of its parts in each band that a linked set may be in. With
+    each goes the band and how many more parts the set can do without there, -1 if none may go."""
     n = len(own)
     partner = 100 * n // percent
     number = max(0, math.ceil(math.log(n, BAND)) - 1)
-    out = []
+    out, rooms = [], []
     while True:
         most, parts, spare = band(number, percent)
         if most >= n:
@@ -95,9 +100,11 @@ def tile_keys(own: np.ndarray, percent: int) -> np.ndarray:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(own))])
             filled = begin[1:] > begin[:-1]
             keys = mixed(sums[begin[1:]] - sums[begin[:-1]] + np.uint64(number << 40) + np.arange(used, dtype=np.uint64))
-            out.append(keys[filled] if used - filled.sum() <= spare else keys)
+            room = spare - int(used - filled.sum())
+            out.append(keys[filled] if room >= 0 else keys)
+            rooms.append(np.full(len(out[-1]), number * ROOMS + min(max(room, -1) + 1, ROOMS - 1)))
         if most >= partner:
-            return np.concatenate(out)
+            return np.concatenate(out), np.concatenate(rooms)
         number += 1
 
 
@@ -132,22 +139,50 @@ def described(docs: DataFrame, words: int) -> DataFrame:
 
 
 def tiled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """For every row: doc_id, n_shingles, signature (array of 64-bit numbers) and tiles."""
+    """For every row: doc_id, n_shingles, signature (array of 64-bit numbers), tiles and rooms, as tile_keys gives them."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 shingles, at = shingle_sets(block, words)
                 sets = [shingles[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-                tiles = [tile_keys(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+                none = np.empty(0, np.uint64), np.empty(0, np.int64)
+                tiles, rooms = zip(*[tile_keys(s, percent) if len(s) else none for s in sets], strict=True)
+                ends = np.concatenate([[0], np.cumsum(list(map(len, tiles)))])
                 signs = np.frombuffer(b"".join(map(signature, sets)), np.int64)
                 lists = lambda flat, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()), "n_shingles": np.diff(at),
                     "signature": lists(signs, np.arange(len(sets) + 1) * (BITS // 64)),
-                    "tiles": lists(np.concatenate(tiles), np.concatenate([[0], np.cumsum(list(map(len, tiles)))]))})
+                    "tiles": lists(np.concatenate(tiles).view(np.int64), ends), "rooms": lists(np.concatenate(rooms).astype(np.int32), ends)})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, signature array<long>, tiles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, signature array<long>, tiles array<long>, rooms array<int>")
+
+
+def tile_rows(own: DataFrame) -> DataFrame:
+    """The tiles of `tiled` sets that several documents share: tile, doc_id, room, docs (how many
+    share it), first and before, the first of them and the one before this."""
+    order = Window.partitionBy("tile").orderBy("doc_id")
+    return (
+        own.select("doc_id", F.explode(F.arrays_zip("tiles", "rooms")).alias("t")).select("doc_id", F.col("t.tiles").alias("tile"), F.col("t.rooms").alias("room"))
+        .withColumns({
+            "docs": F.count(F.lit(1)).over(Window.partitionBy("tile")), "first": F.first("doc_id").over(order), "before": F.lag("doc_id").over(order)})
+        .where("docs > 1")
+    )
+
+
+def telling_tiles(tiles: DataFrame) -> DataFrame:
+    """The rows of `tiles` (tile, doc_id, room, docs) without those that say little: tiles of more
+    than COMMON documents, where a notice that many texts share makes up a part by itself.
+
+    Sets that link have more equal parts than a set has spare ones. So while a set's empty and
+    common parts together are no more than the spare ones, an equal part remains that is neither,
+    in both sets. A set with more common parts than that, such as one of many near copies, keeps them all."""
+    common = tiles.where(F.col("docs") > COMMON)
+    band, room = F.floor(F.col("room") / ROOMS).alias("band"), F.col("room") % ROOMS - 1
+    spare = common.groupBy("doc_id", band).agg(F.count(F.lit(1)).alias("n"), F.min(room).alias("left")).where(F.col("n") <= F.col("left"))
+    kept = common.withColumn("band", band).join(spare.select("doc_id", "band"), ["doc_id", "band"], "left_anti")
+    return tiles.where(F.col("docs") <= COMMON).unionByName(kept.drop("band"))
 
 
 def may_link(a: str, b: str, percent: int, signature: str = "signature", bits: int = BITS) -> Column:
@@ -215,14 +250,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     own = materialize(tiled(firsts, words, percent), "distinct-sets")
     signed = materialize(own.select("doc_id", "n_shingles", "signature"), "signatures")
 
-    order = Window.partitionBy("tile").orderBy("doc_id")
-    tiles = (
-        own.select("doc_id", F.explode("tiles").alias("tile"))
-        .withColumns({"first": F.first("doc_id").over(order), "before": F.lag("doc_id").over(order), "next": F.lead("doc_id").over(order)})
-        .where("before IS NOT NULL OR next IS NOT NULL")
-        .select("tile", "doc_id", "first", "before")
-    )
-    tiles = materialize(tiles, "tiles")
+    tiles = materialize(tile_rows(own), "tiles")
     discard(own)
 
     # One likely link for each document: of those next to it or first in a tile, the one met in most tiles.
@@ -234,7 +262,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # All other pairs that share a tile, unless they are in one group already.
     of = groups.select(F.col("node").alias("doc_id"), "component")
-    placed = tiles.select("tile", "doc_id").join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = telling_tiles(tiles.select("tile", "doc_id", "room", "docs")).select("tile", "doc_id").join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = materialize(placed, "grouped-tiles")
     discard(tiles)
     mixed_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("tile")
@@ -258,8 +286,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` with the smallest doc_id of each group that `join_similar` finds,
-    one row for each doc_id. Rows without a doc_id stay."""
-    first = join_similar(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1")
+    one row for each doc_id and text. Rows without a doc_id stay, and so do all texts of a
+    doc_id that has several, since it doesn't tell which of them has near copies."""
+    first = join_similar(docs, words, percent).where("doc_id = component_id").select("doc_id")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
+    first = first.unionByName(shared.where("NOT a <=> b").select("doc_id")).distinct()
+    row = next(name for k in range(len(docs.columns) + 1) if (name := f"row{k}") not in map(str.lower, docs.columns))
+    one = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    kept = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").withColumn(row, F.row_number().over(one)).where(F.col(row) == 1)
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -76,3 +76,11 @@ def test_no_documents(spark):
     docs = samples.table(spark).limit(0)
     mixed = curriculum.mix(docs)
     assert mixed.count() == 0 and curriculum.training_order(docs, mixed).count() == 0
+
+
+def test_repeated_rows_are_taken_once_each(spark):
+    rows = [(1, samples.sentence(1), "en", "a", i) for i in range(4)] + [(None, None, None, None, 0), (2, "", None, "a", 0), (3, samples.sentence(3), None, None, 0)]
+    docs = samples.table(spark, rows, _at="1", at="2", _id="3", draw="4", row="5")
+    mixed = curriculum.mix(docs)
+    order = curriculum.training_order(docs, mixed)
+    assert order.columns == docs.columns and order.count() == sum(r.times for r in mixed.collect()) > 0

@@ -59,6 +59,12 @@ def test_spans_name_the_words_found(spark):
     assert (found.label, found.first_word, found.words, found.edits) == ("gpl-3", 2, 6, 0)
 
 
+def test_labels_do_not_depend_on_neighbours(spark):
+    cut = "u general public license version 3 of it"  # its first letters are missing, also where no text stands before it
+    rows = [(i, cut, None, None, None) for i in range(3)]
+    assert {r.labels for r in compare(samples.table(spark, rows).coalesce(1))} == {"gpl-3"}
+
+
 @pytest.mark.parametrize("name", ["small_dir", "mid_dir"])
 def test_documents(spark, name, request):
     compare(spark.read.parquet(f"{request.getfixturevalue(name)}/documents.parquet").select("doc_id", "text"))

@@ -45,6 +45,31 @@ def test_texts_with_a_few_changes(spark, words, percent):
     assert found(docs, words, percent) == plain(rows, words, percent)
 
 
+def test_a_notice_on_every_document(spark):
+    """Unrelated texts that share a notice: pairs to compare grow with the documents, not with their square."""
+    notice, pairs = samples.sentence(99, 24), []
+    for n in (300, 600):
+        rows = [(i, f"{samples.sentence(i + 1, 200 + i % 5 * 60, 10**6)} {notice}") for i in range(n)]
+        rows += [(n + i, rows[i][1] + " changed") for i in range(0, n, 10)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+        tiles = shingle_join.telling_tiles(shingle_join.tile_rows(shingle_join.tiled(docs, 5, 80)))
+        pairs.append(tiles.groupBy("tile").count().selectExpr("sum(count * (count - 1) / 2)").first()[0])
+    assert pairs[1] < 3 * pairs[0]
+    assert found(docs, 5, 80) == plain(rows, 5, 80)
+
+
+def test_many_near_copies_with_a_notice(spark):
+    """Groups beyond COMMON, whose parts are all common, keep their links."""
+    own = [samples.sentence(k, 80, 10**6).split() for k in range(3)]
+    rows = []
+    for i in range(400):
+        words = list(own[i % 3])
+        words[i % 80] = f"n{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert found(docs, 5, 80) == plain(rows, 5, 80)
+
+
 def test_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
     assert found(docs, 3, 90) == plain([tuple(r) for r in docs.collect()], 3, 90)
@@ -65,3 +90,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     ids = sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect())
     assert ids == [-1, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13]
+
+
+def test_all_texts_of_a_shared_id_stay(spark):
+    rows = [(1, samples.sentence(1)), (2, samples.sentence(1) + " end"), (2, samples.sentence(2)), (2, samples.sentence(2)), (3, samples.sentence(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row0", "2 AS ROW1")
+    kept = shingle_join.drop_near_copies(docs)
+    assert kept.columns == docs.columns and {(r.row0, r.ROW1) for r in kept.collect()} == {(1, 2)}
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(set(rows))
