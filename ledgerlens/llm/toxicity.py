@@ -26,7 +26,7 @@ from ledgerlens.sources.storage import discard, materialize
 #: Characters that stand for letters, and the letters.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
+    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
 #: Log probabilities of what a disguise does to a letter; writing it as it is costs nothing.
 REPLACED, DOUBLED, REPEATED, SET_APART, LEFT_OUT = -1.5, -5.0, -0.5, -0.5, -7.0
@@ -44,7 +44,7 @@ MOST_RESTORED = 200_000
 _of = lambda chars: np.isin(np.arange(256), list(chars.encode()))
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 _BEFORE = _of("".join(LOOKALIKES))
-_AFTER = _BEFORE & ~_of("!(|")  # after a letter these are mostly punctuation
+_AFTER = _BEFORE & ~_of("!|")  # after a letter these are mostly punctuation
 _MARK = _of(".-_~'")
 _TAIL = _of(_EDGES)
 #: Longer runs without white space are no disguised words.
