@@ -7,6 +7,8 @@ Spark evaluates without codegen but still on the JVM).
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,19 @@ def strip_ws(c: Column | str) -> Column:
     return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
+@lru_cache(maxsize=1)
+def folded_letters() -> dict[str, str]:
+    """Letters whose Unicode case folding is more than their lower case, such as 'ß' (ss), 'ς' (σ) and 'ﬁ' (fi)."""
+    return {c: c.casefold() for c in map(chr, range(0x110000)) if c.casefold() != c.lower()}
+
+
+def fold_case(c: Column | str) -> Column:
+    """Unicode case folding, which makes texts equal that differ in case only."""
+    folded = F.create_map(*[F.lit(x) for kv in folded_letters().items() for x in kv])
+    letters = F.regexp_extract_all(col_of(c), F.lit(r"(?s)."), F.lit(0))
+    return F.array_join(F.transform(letters, lambda x: F.coalesce(F.try_element_at(folded, x), F.lower(x))), "")
+
+
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or white-space-only text; never NULL."""
     return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))

@@ -1,4 +1,6 @@
-"""Possible double payments: same vendor, same amount, dates close together.
+"""Suspicious groups of payments: the same one made twice, or one split into several.
+
+Possible double payments have the same vendor, the same amount and dates close together.
 
 Pairs are found with an equi-join on (vendor, amount, date bucket) rather
 than a join on (vendor, amount) alone: buckets are as wide as the allowed
@@ -17,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import SUM_TYPE
 from ledgerlens.functions.text import UNKNOWN_VENDOR
+from ledgerlens.operators.cleaning import ANOMALY_THRESHOLD
+from ledgerlens.operators.variance import normal_spend
 
 MAX_DAYS = 3
 
@@ -84,3 +89,20 @@ def duplicate_payment_clusters(ledger: DataFrame, max_days: int = MAX_DAYS, span
     return members.join(stats, ckey).select(
         "txn_id", "cluster_id", F.col("cluster_size").cast("bigint"), "vendor", "amount", "first_date", "last_date"
     )
+
+
+def split_payment_windows(ledger: DataFrame, days: int = 7, threshold=ANOMALY_THRESHOLD) -> DataFrame:
+    """Weeks in which normal payments of one department to one vendor add up to
+    more than the anomaly threshold: one row for each day that ends such a week.
+
+    Payments are first summed per day, so the running window holds at most
+    `days` rows and a vendor with many payments a day is combined before the shuffle.
+    """
+    group = ["vendor", "department"]
+    paid = normal_spend(ledger).filter(F.col("txn_date").isNotNull() & (F.col("amount") > 0) & (F.col("vendor") != F.lit(UNKNOWN_VENDOR)))
+    daily = paid.groupBy(*group, "txn_date").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("paid"))
+    week = Window.partitionBy(*group).orderBy(F.unix_date("txn_date")).rangeBetween(1 - days, Window.currentRow)
+    weeks = daily.select(
+        *group, F.col("txn_date").alias("last_date"), F.min("txn_date").over(week).alias("first_date"),
+        F.sum("n").over(week).cast("bigint").alias("payments"), F.sum("paid").over(week).cast(SUM_TYPE).alias("total_amount"))
+    return weeks.filter((F.col("payments") >= 2) & (F.col("total_amount") > threshold))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import parse_mixed_date, utc_date
 from ledgerlens.functions.money import PARSED_TYPE, SUM_TYPE, money_sum, parse_plain_decimal
-from ledgerlens.functions.text import is_blank
+from ledgerlens.functions.text import fold_case, is_blank
 from ledgerlens.operators.variance import normal_spend
 
 SPAN_START, SPAN_END = "2022-01-01", "2024-12-31"
@@ -86,19 +86,16 @@ def _issue_flags(raw: DataFrame) -> DataFrame:
 ISSUES = ("blank_id", "bad_date", "bad_amount", "missing_vendor", "missing_department", "outside_span")
 
 
-def line_quality_issues(raw: DataFrame) -> DataFrame:
-    """One row per raw row and issue; blank-id rows report only blank_id.
+def with_issues(raw: DataFrame) -> DataFrame:
+    """Every raw row with `issues`, the problems it has; rows with blank ids have only blank_id."""
+    tags = F.array_compact(F.array(*[F.when(F.col(i), F.lit(i)) for i in ISSUES]))
+    issues = F.when(F.col("blank_id"), F.array(F.lit("blank_id"))).otherwise(tags)
+    return _issue_flags(raw).withColumn("issues", issues).drop(*ISSUES, "parsed_amount")
 
-    Issues are tagged per row and exploded in the same stage: no shuffle.
-    """
-    flagged = _issue_flags(raw)
-    tags = F.filter(
-        F.array(*[F.when(F.col(i), F.lit(i)) for i in ISSUES]),
-        lambda x: x.isNotNull(),
-    )
-    only_blank = F.array(F.lit("blank_id"))
-    issues = F.when(F.col("blank_id"), only_blank).otherwise(tags)
-    return flagged.select("txn_id", "source_file", "received_at", F.explode(issues).alias("issue"))
+
+def line_quality_issues(rows: DataFrame) -> DataFrame:
+    """One row per row and issue of `with_issues`, without a shuffle."""
+    return rows.select("txn_id", "source_file", "received_at", F.explode("issues").alias("issue"))
 
 
 def row_digest(rows: DataFrame) -> F.Column:
@@ -138,9 +135,7 @@ def vendor_key(c) -> F.Column:
     """Case-folded, trimmed vendor text with inner white space collapsed."""
     s = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)\s+", " ")
     s = F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
-    # lower(upper(x)) folds case like Unicode case folding for the usual
-    # letters, including 'ß' -> 'ss'.
-    return F.lower(F.upper(s))
+    return fold_case(s)
 
 
 def vendor_spelling_groups(ledger: DataFrame) -> DataFrame:

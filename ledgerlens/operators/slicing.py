@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import SUM_TYPE, money_sum0, pct_of
-from ledgerlens.functions.text import currency_text, month_label
+from ledgerlens.functions.text import UNKNOWN_VENDOR, currency_text, month_label
 from ledgerlens.operators.spend import known_vendors
 from ledgerlens.operators.variance import OVER, UNDER, normal_spend
 
@@ -191,3 +191,30 @@ def anomaly_review_table(anomalies: DataFrame) -> DataFrame:
         currency_text("amount").alias("Amount"),
         F.col("status").alias("Status"),
     )
+
+
+# What each panel of a department's pack lists; the budget panel has the whole slice as its one item.
+PACK_PANELS = {"trend": "month", "category": "category", "vendor": "vendor"}
+
+
+def department_review_packs(ledger: DataFrame, budget: DataFrame, vendors: int = 10) -> DataFrame:
+    """The spend panels of every department's own default slice: department, panel,
+    item, amount, budget.
+
+    One scan of the ledger fills all panels of all departments with grouping sets;
+    the vendor panel keeps each department's largest.
+    """
+    lines = in_slice(ledger).select("department", F.col("month").cast("string").alias("month"), "category", "vendor", "amount")
+    columns = list(PACK_PANELS.values())
+    sets = [[F.col("department")], *[[F.col("department"), F.col(c)] for c in columns]]
+    groups = lines.groupingSets(sets, "department", *columns).agg(
+        money_sum0("amount").alias("amount"), *[(F.grouping(c) == 0).alias(f"by_{c}") for c in columns])
+    panel = F.coalesce(*[F.when(F.col(f"by_{c}"), F.lit(p)) for p, c in PACK_PANELS.items()], F.lit("budget"))
+    item = F.coalesce(*[F.when(F.col(f"by_{c}"), F.col(c)) for c in columns], F.when(panel == "budget", F.lit("total")))
+    items = groups.select("department", panel.alias("panel"), item.alias("item"), "amount").filter(
+        F.col("item").isNotNull() & ((F.col("panel") != "category") | (F.col("amount") > 0)) & ((F.col("panel") != "vendor") | (F.col("item") != UNKNOWN_VENDOR)))
+    largest = Window.partitionBy("department", "panel").orderBy(F.col("amount").desc(), "item")
+    items = items.withColumn("place", F.row_number().over(largest)).filter((F.col("panel") != "vendor") | (F.col("place") <= vendors))
+    plan = budget.filter(F.col("department").isNotNull()).groupBy("department").agg(money_sum0("budget_amount").alias("budget"))
+    return items.join(plan, "department", "left").filter((F.col("panel") != "budget") | F.col("budget").isNotNull()).select(
+        "department", "panel", "item", "amount", F.when(F.col("panel") == "budget", F.col("budget")).alias("budget"))

@@ -227,3 +227,46 @@ def budget_coverage_gaps(ledger: DataFrame, budget: DataFrame) -> DataFrame:
         "spend",
         "budget",
     )
+
+
+def budget_breach_dates(ledger: DataFrame, budget: DataFrame) -> DataFrame:
+    """The day on which each department's normal spend passed its budget for the month.
+
+    Spend is summed per day before it is added up over the month, so the order of
+    payments within a day doesn't matter and no window holds more than a month's days.
+    Months without a budget give no row; breach_date is NULL where the budget held.
+    """
+    keys = ["department", "year", "month"]
+    planned = budget.filter(F.col("department").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
+    planned = planned.groupBy(*keys).agg(money_sum("budget_amount").alias("budget")).filter(F.col("budget").isNotNull())
+    daily = normal_spend(ledger).filter(F.col("amount").isNotNull() & F.col("txn_date").isNotNull())
+    daily = daily.groupBy(*keys, "txn_date").agg(money_sum("amount").alias("spend"))
+    upto = Window.partitionBy(*keys).orderBy("txn_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.withColumn("so_far", F.sum("spend").over(upto).cast(SUM_TYPE)).join(planned, keys)
+    breached = F.when(F.col("so_far") > F.col("budget"), F.struct("txn_date", "so_far"))
+    months = running.groupBy(*keys).agg(F.min(breached).alias("breach"), money_sum("spend").alias("month_spend"))
+    month_spend = F.coalesce("month_spend", F.lit(0)).cast(SUM_TYPE)
+    return planned.join(months, keys, "left").select(
+        *keys, "budget", F.col("breach.txn_date").alias("breach_date"),
+        F.coalesce("breach.so_far", month_spend).cast(SUM_TYPE).alias("spend_to_breach"), month_spend.alias("month_spend"))
+
+
+def department_variance_history(ledger: DataFrame, budget: DataFrame) -> DataFrame:
+    """Per department and year: normal spend against budget, and how spend and variance
+    moved against the calendar year before. Budget lines count whatever their month."""
+    keys = ["department", "year"]
+    actual = spend_totals(ledger, keys).select(*keys, F.col("spend").alias("actual_spend"))
+    planned = budget_totals(budget, keys).select(*keys, F.col("budget").alias("total_budget"))
+    joined = actual.join(planned, [actual[k] == planned[k] for k in keys], "left").select(*[actual[k] for k in keys], "actual_spend", "total_budget")
+    variance = (F.col("actual_spend") - F.col("total_budget")).cast(SUM_TYPE)
+    rows = joined.withColumn("variance", variance)
+    # The range holds only the year before; a row without a year has none.
+    last_year = Window.partitionBy("department").orderBy("year").rangeBetween(-1, -1)
+
+    def change(c: str):
+        return F.when(F.col("year").isNotNull(), F.col(c) - F.first(c).over(last_year)).cast(SUM_TYPE)
+
+    return rows.select(
+        *keys, "actual_spend", "total_budget", "variance", pct_of("variance", "total_budget").alias("variance_pct"),
+        status_label("actual_spend", "total_budget").alias("budget_status"),
+        change("actual_spend").alias("spend_change"), change("variance").alias("variance_change"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, corrections, quality, restatement, spend, variance
-from ledgerlens.plans import reports
+from ledgerlens.plans import extracts, reports
 from ledgerlens.plans.ledger_state import LedgerState
 from ledgerlens.sources import csv as csvio
 from ledgerlens.sources import ledger as src
@@ -142,8 +142,7 @@ def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir:
     recomputes the cleaning.
     """
     if source_fmt == "csv":
-        raw = src.conform_raw_ledger(csvio.read_csv_text(spark, ledger_path))
-        raw_budget = src.conform_raw_budget(csvio.read_csv_text(spark, budget_path))
+        raw, raw_budget = extracts.read_extracts(spark, ledger_path, budget_path)
     else:
         raw = src.read_raw_ledger(spark, ledger_path)
         raw_budget = src.read_budget_plan(spark, budget_path)

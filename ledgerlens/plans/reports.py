@@ -7,17 +7,15 @@ returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import calendar_parts, parse_mixed_date
 from ledgerlens.functions.money import parse_plain_decimal
-from ledgerlens.operators import approx, cleaning, corrections, duplicates, model, quality, slicing, spend, variance
+from ledgerlens.operators import approx, cleaning, corrections, duplicates, forecast, model, quality, slicing, spend, variance, versions
 from ledgerlens.sources import ledger as src
-from ledgerlens.sources.storage import checkpoint_root, materialize
+from ledgerlens.sources.storage import checkpoint_root, input_paths, materialize, scratch_path
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +30,7 @@ _WRITTEN: dict[tuple, DataFrame] = {}
 def _files_state(raw: DataFrame) -> tuple | None:
     """Tells one state of the files behind `raw` from another by their names,
     sizes and times of change; None for rows that don't come from files."""
-    # Spark names files as URIs and takes paths in which some characters are patterns.
-    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in raw.inputFiles()]
+    paths = input_paths(raw)
     if not paths:
         return None
     listed = raw.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
@@ -102,9 +99,17 @@ def clean_expense_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ledger(spark, data_dir)
 
 
-def clean_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean budget: canonical departments and numeric amounts, every line."""
-    return clean_budget(spark, data_dir)
+def _table(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write a result to the folder `out`, or to a new one, and read it back."""
+    if out is None:
+        return materialize(df, name)
+    df.write.mode("overwrite").parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
+def clean_budget_plan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The clean budget: canonical departments and numeric amounts, every line. Written to `out`."""
+    return _table(clean_budget(spark, data_dir), "clean-budget", out)
 
 
 def normalize_departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,11 +177,12 @@ def fill_missing_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- quality
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of counts: what cleaning removed, flagged and filled."""
+def cleaning_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One row of counts: what cleaning removed, flagged and filled. Written to `out`."""
     raw = src.expense_lines(spark, data_dir)
     raw_budget = src.budget_plan(spark, data_dir)
-    return quality.cleaning_audit(raw, staged_ledger_of(raw), raw_budget, cleaning.clean_budget_plan(raw_budget))
+    audit = quality.cleaning_audit(raw, staged_ledger_of(raw), raw_budget, cleaning.clean_budget_plan(raw_budget))
+    return _table(audit, "cleaning-audit", out)
 
 
 def validate_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +190,18 @@ def validate_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_clean_ledger(clean_ledger(spark, data_dir))
 
 
-def line_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine list: one row per raw line and problem."""
-    return quality.line_quality_issues(src.expense_lines(spark, data_dir))
+def line_quality_issues(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Quarantine list: one row per raw line and problem.
+
+    Writes the raw lines to `out` in one pass, those with problems (quarantined=true)
+    apart from clean ones, and reads the list back from the former.
+    """
+    path = out or scratch_path(spark, "checked-lines")
+    rows = quality.with_issues(src.expense_lines(spark, data_dir))
+    rows.withColumn("quarantined", F.size("issues") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    # A table without rows has no files to take a schema from.
+    schema = T.StructType([*rows.schema, T.StructField("quarantined", T.BooleanType())])
+    return quality.line_quality_issues(spark.read.schema(schema).parquet(path).where("quarantined"))
 
 
 def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,3 +425,35 @@ def sliced_top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anomaly as display text, for export from the review."""
     return slicing.anomaly_review_table(spend.list_anomalies(clean_ledger(spark, data_dir)))
+
+
+def department_review_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review's spend panels for every department by itself."""
+    return slicing.department_review_packs(clean_ledger(spark, data_dir), clean_budget(spark, data_dir))
+
+
+# ------------------------------------------------- budgets over time, suspicions, history
+
+def budget_breach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each department's spend passed its budget for the month."""
+    return variance.budget_breach_dates(clean_ledger(spark, data_dir), clean_budget(spark, data_dir))
+
+
+def department_variance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and year: spend against budget, with the change against the year before."""
+    return variance.department_variance_history(clean_ledger(spark, data_dir), clean_budget(spark, data_dir))
+
+
+def department_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's expected monthly spend of 2025, and of 2024 as if that year were still to come."""
+    return forecast.forecast_spend(clean_ledger(spark, data_dir), (2024, 2025), steady=(2022, 2023))
+
+
+def split_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which small payments to one vendor add up to more than the anomaly threshold."""
+    return duplicates.split_payment_windows(clean_ledger(spark, data_dir))
+
+
+def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each transaction across extracts and corrections, and when it held."""
+    return versions.version_history(src.expense_lines(spark, data_dir).unionByName(src.expense_corrections(spark, data_dir), allowMissingColumns=True))

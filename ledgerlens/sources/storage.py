@@ -13,6 +13,7 @@ import re
 import tempfile
 import uuid
 import weakref
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,12 @@ def read_if_present(spark: SparkSession, path: str, **options: str) -> DataFrame
         return None
 
 
+def input_paths(df: DataFrame) -> list[str]:
+    """The files behind `df`, as paths that Spark reads: it names files as URIs
+    and takes paths in which some characters are patterns."""
+    return [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in df.inputFiles()]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "ledgerlens", f"{name}-{uuid.uuid4().hex[:12]}")
