@@ -9,7 +9,7 @@ vendors filled, and only then departments normalised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import calendar_parts, parse_mixed_date
@@ -82,6 +82,14 @@ def normalize_departments(df: DataFrame, col: str = "department", aliases=None)
 
 # ------------------------------------------------------------ group medians
 
+def value_counts(df: DataFrame, value: str, by: str | None, times: Column | int = 1) -> DataFrame:
+    """How often each value occurs in each group: g, v, c. NULL groups and values don't count.
+    times: how often a row counts, negative for one that is taken back."""
+    g = F.col(by) if by is not None else F.lit(0)
+    v = df.select(g.alias("g"), F.col(value).alias("v"), (F.lit(times) if isinstance(times, int) else times).alias("n"))
+    return v.filter(F.col("g").isNotNull() & F.col("v").isNotNull()).groupBy("g", "v").agg(F.sum("n").alias("c"))
+
+
 def exact_group_quantiles(df: DataFrame, value: str, by: str | None, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles of `value` per `by` group (or overall when `by` is
     None), with linear interpolation: quantile p sits at position p x (n-1)
@@ -96,15 +104,14 @@ def exact_group_quantiles(df: DataFrame, value: str, by: str | None, probs: dict
     are bounded by the number of integer buckets of a group and by the
     distinct values inside one bucket, never by the group's row count.
     """
-    g = F.col(by) if by is not None else F.lit(0)
-    v = df.select(g.alias("g"), F.col(value).alias("v")).filter(F.col("g").isNotNull() & F.col("v").isNotNull())
+    return quantiles_of_counts(value_counts(df, value, by), by, probs)
+
+
+def quantiles_of_counts(counts: DataFrame, by: str | None, probs: dict[str, float]) -> DataFrame:
+    """`exact_group_quantiles` from the counts of `value_counts`."""
     # b is never NULL; the explicit filter keeps both uses of `counts` the
     # same plan, so its exchange is computed once and reused.
-    counts = (
-        v.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("b", F.floor("v"))
-        .filter(F.col("b").isNotNull())
-    )
+    counts = counts.withColumn("b", F.floor("v")).filter(F.col("b").isNotNull())
     buckets = counts.groupBy("g", "b").agg(F.sum("c").alias("c"))
     upto = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (
@@ -175,16 +182,20 @@ def impute_group_median(
     by: str = "department",
     method: str = "exact",
     accuracy: int = APPROX_MEDIAN_ACCURACY,
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """Fill NULL `value` with its group's median, then round every value half
     to even to 2 places.  A NULL group or a group without values stays NULL.
 
     The median table has one row per group; it is broadcast only after its
     size is measured, so the ledger is never shuffled by department (one
-    department may hold a large share of all rows).
+    department may hold a large share of all rows).  medians: (by, median), if
+    they are known already.
     """
     pool = df.filter(F.col(value).isNotNull() & F.col(by).isNotNull())
-    if method == "exact":
+    if medians is not None:
+        med = medians
+    elif method == "exact":
         med = exact_group_median(pool, value, by)
     elif method == "approx":
         med = approx_group_median(pool, value, by, accuracy)
@@ -208,9 +219,9 @@ def stage_ledger(raw: DataFrame, threshold=ANOMALY_THRESHOLD) -> DataFrame:
     return flag_amounts(coerce_amounts(kept), "amount", threshold)
 
 
-def finish_ledger(staged: DataFrame, method: str = "exact", aliases=None) -> DataFrame:
+def finish_ledger(staged: DataFrame, method: str = "exact", aliases=None, medians: DataFrame | None = None) -> DataFrame:
     """Impute and round amounts, fill vendors, normalise departments."""
-    out = impute_group_median(staged, "amount", "department", method)
+    out = impute_group_median(staged, "amount", "department", method, medians=medians)
     out = normalize_departments(fill_missing_vendors(out), "department", aliases)
     extras = [c for c in staged.columns if c not in CLEAN_LEDGER_COLUMNS]
     return out.select(*CLEAN_LEDGER_COLUMNS, *[F.col(f"`{c}`") for c in extras])

@@ -13,7 +13,9 @@ Imputation and department names are derived from the merged kept rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import SUM_TYPE
@@ -29,28 +31,39 @@ def kept_rows(raw: DataFrame) -> DataFrame:
     return cleaning.dedupe_earliest_date(cleaning.parse_txn_dates(cleaning.drop_blank_ids(raw)))
 
 
-def changed_rows(kept: DataFrame, changes: DataFrame | None, raw: DataFrame) -> DataFrame:
-    """The kept rows of every id in `raw` or in earlier `changes` to `kept`.
+# What the base says of a changed row, so that totals can be brought up to date from the changes alone.
+REPLACED = ("txn_date", "department", "amount")
+
+
+def changed_rows(kept: DataFrame, changes: DataFrame | None, raw: DataFrame, pruned: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The kept rows of every id in `raw` or in earlier `changes` to `kept`, each with
+    `was`, the REPLACED values that `kept` has for its id; NULL for a new id.
 
-    Only rows of `kept` whose id is in `raw` are compared; the others are read,
-    but not shuffled while the ids of `raw` are few enough to broadcast.
+    pruned: narrows `kept` to where the ids of a table may be. Only rows whose id is
+    in `raw` are compared; the others are not shuffled while the ids of `raw` are few
+    enough to broadcast.
     """
-    incoming = materialize(kept_rows(raw).select(*kept.columns), "incoming-lines")
-    rivals = kept.join(broadcast_if_small(incoming.select("txn_id")), "txn_id", "left_semi").select(*kept.columns)
-    rows = rivals.unionByName(incoming)
-    return cleaning.dedupe_earliest_date(rows if changes is None else rows.unionByName(changes))
+    incoming = materialize(kept_rows(raw), "incoming-lines")
+    columns = [c for c in incoming.columns if c in kept.columns]
+    incoming, ids = incoming.select(*columns), incoming.select("txn_id")
+    rivals = pruned(kept, ids).join(broadcast_if_small(ids), "txn_id", "left_semi").select(*columns, F.struct(*REPLACED).alias("was"))
+    rows = rivals.unionByName(incoming, allowMissingColumns=True)
+    rows = rows if changes is None else rows.unionByName(changes)
+    # All rows of an id that is in `kept` know what it had there.
+    rows = rows.withColumn("was", F.first("was", ignorenulls=True).over(Window.partitionBy("txn_id")))
+    return cleaning.dedupe_earliest_date(rows)
 
 
 def replace_rows(kept: DataFrame, changes: DataFrame) -> DataFrame:
     """`kept` with the rows of `changes` in place of those with the same id."""
     others = kept.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_anti")
-    return others.select(*kept.columns).unionByName(changes)
+    return others.select(*kept.columns).unionByName(changes.drop("was"), allowMissingColumns=True).select(*kept.columns)
 
 
-def clean_from_kept(kept: DataFrame, method: str = "exact") -> DataFrame:
+def clean_from_kept(kept: DataFrame, method: str = "exact", medians: DataFrame | None = None) -> DataFrame:
     """The clean ledger of already deduplicated rows."""
     staged = cleaning.flag_amounts(cleaning.coerce_amounts(kept))
-    return cleaning.finish_ledger(staged, method)
+    return cleaning.finish_ledger(staged, method, medians=medians)
 
 
 def anomalies_from_kept(kept: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ folder unless an output folder is given.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def merge_ledger_corrections(spark: SparkSession, data_dir: str, root: str | Non
     """
     state = LedgerState(spark, root or scratch_path(spark, "ledger-state"))
     if state.latest() is None:
-        state.start(reports.kept_rows_of(src.expense_lines(spark, data_dir)))
+        kept = reports.kept_rows_of(src.expense_lines(spark, data_dir))
+        state.start(kept) if root else state.start_from(kept)
     state.apply(src.expense_corrections(spark, data_dir), state.latest() + 1)
     return state.clean()
 
@@ -162,14 +164,23 @@ def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir:
     budget = write(budget, "clean_budget")
     write(quality.cleaning_audit(raw, staged, raw_budget, budget), "cleaning_audit")
     write(quality.validate_clean_ledger(ledger), "validation")
+    return write_results(ledger, budget, write)["overall_summary"]
+
+
+def write_results(ledger: DataFrame, budget: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """Answer the review's questions from a clean ledger and budget. `write` takes each
+    result with its name and returns it read back."""
     report = write(variance.budget_vs_actual(ledger, budget), "budget_vs_actual")
-    write(spend.top_categories(ledger, 15), "top_categories")
-    write(spend.top_vendors(ledger, 10), "top_vendors")
-    write(spend.list_anomalies(ledger), "anomalies")
-    write(spend.refunds_by_department(ledger), "refunds")
-    write(variance.monthly_budget_vs_actual(ledger, budget), "monthly_budget_vs_actual")
-    write(spend.monthly_totals(ledger), "monthly_totals")
-    return write(variance.overall_summary(ledger, budget, report), "overall_summary")
+    return {
+        "budget_vs_actual": report,
+        "top_categories": write(spend.top_categories(ledger, 15), "top_categories"),
+        "top_vendors": write(spend.top_vendors(ledger, 10), "top_vendors"),
+        "anomalies": write(spend.list_anomalies(ledger), "anomalies"),
+        "refunds": write(spend.refunds_by_department(ledger), "refunds"),
+        "monthly_budget_vs_actual": write(variance.monthly_budget_vs_actual(ledger, budget), "monthly_budget_vs_actual"),
+        "monthly_totals": write(spend.monthly_totals(ledger), "monthly_totals"),
+        "overall_summary": write(variance.overall_summary(ledger, budget, report), "overall_summary"),
+    }
 
 
 def expense_review_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

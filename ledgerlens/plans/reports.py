@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import calendar_parts, parse_mixed_date
 from ledgerlens.functions.money import parse_plain_decimal
-from ledgerlens.operators import approx, cleaning, corrections, duplicates, forecast, model, quality, slicing, spend, variance, versions
+from ledgerlens.operators import approx, cleaning, corrections, drivers, duplicates, forecast, model, quality, slicing, spend, variance, versions
 from ledgerlens.sources import ledger as src
 from ledgerlens.sources.storage import checkpoint_root, input_paths, materialize, scratch_path
 
@@ -457,3 +457,13 @@ def split_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each transaction across extracts and corrections, and when it held."""
     return versions.version_history(src.expense_lines(spark, data_dir).unionByName(src.expense_corrections(spark, data_dir), allowMissingColumns=True))
+
+
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's spend changed against the year before."""
+    return drivers.spend_change_drivers(clean_ledger(spark, data_dir))
+
+
+def suggest_missing_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A department for lines that name none; ids that end in 7 are held out as proof."""
+    return drivers.suggest_departments(clean_ledger(spark, data_dir), F.col("txn_id").endswith("7"))

@@ -87,6 +87,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return table
 
 
+def written_path(table: DataFrame) -> str | None:
+    """The folder of a table that `materialize` returned in this process."""
+    return _SCRATCH.get(table)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned in this process. Whatever was
     built on them must have been written; other DataFrames are left alone."""
