@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text_blocks import Block, SpanHashes, blocks, code_points, texts_of
 
 UNKNOWN = "und"
-#: Longer runs of letters are no words; they are read in parts of this length.
-LONGEST_WORD = 30
-LONGEST_PIECE = 12
 #: The probability of a letter that no piece of the vocabulary holds.
 OUTSIDE = 1e-7
 SMOOTHING = 0.5
+#: Places of words whose pieces are looked up at once.
+LOOKUPS = 200_000
 #: Words kept per worker with their scores.
 MOST_WORDS = 2_000_000
 
@@ -53,11 +52,6 @@ def letter_words(block: Block) -> tuple[str, np.ndarray, np.ndarray, np.ndarray,
     cut[offsets] = True
     starts = np.flatnonzero(letter[1:] & (~letter[:-1] | cut))
     ends = np.flatnonzero(letter[:-1] & (~letter[1:] | cut))
-    if len(starts) and (ends - starts).max() > LONGEST_WORD:
-        parts = -(-(ends - starts) // LONGEST_WORD)
-        which = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + which * LONGEST_WORD
-        ends = np.minimum(starts + LONGEST_WORD, np.repeat(ends, parts))
     return joined, points, starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
@@ -94,11 +88,12 @@ def piece_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 @dataclass
 class LanguageModel:
     """keys: hashes of the vocabulary's pieces of letters, ascending; word starts
-    are apart. chance: each piece's probability in each language."""
+    are apart. chance: each piece's probability in each language. longest: letters of the longest piece."""
 
     languages: list[str]
     keys: np.ndarray
     chance: np.ndarray
+    longest: int = 16
 
     @classmethod
     def fit(cls, docs: DataFrame, vocabulary: str) -> LanguageModel:
@@ -110,39 +105,54 @@ class LanguageModel:
         times = np.zeros((processor.get_piece_size(), len(languages)))
         times[counts["piece"], np.searchsorted(languages, counts["lang"])] = counts["times"]
         pieces = [processor.id_to_piece(i) for i in range(len(times))]
-        usable = [i for i, p in enumerate(pieces) if (w := p.removeprefix("▁")) and w.isalpha() and w == w.lower() and len(w) <= LONGEST_PIECE]
+        usable = [i for i, p in enumerate(pieces) if (w := p.removeprefix("▁")) and w.isalpha() and w == w.lower()]
         _, points, offsets = code_points([pieces[i].removeprefix("▁") for i in usable])
         begins = np.array([pieces[i][0] == "▁" for i in usable], np.uint64)
         keys = SpanHashes(points).of(offsets[:-1], offsets[1:]) ^ begins
         chance = times[usable] + SMOOTHING
         chance /= chance.sum(axis=0)
         order = np.argsort(keys)
-        return cls(languages, keys[order], chance[order])
+        return cls(languages, keys[order], chance[order], int(np.diff(offsets).max()))
 
     def log_chances(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log probability of each word in each language, over all its segmentations."""
         out = np.empty((len(starts), len(self.languages)))
         lengths = ends - starts
         hashes = SpanHashes(points)
+        chance = np.vstack([self.chance, np.zeros((1, len(self.languages)))])  # the last row is for what is no piece
         for n in np.unique(lengths).tolist():
             of_length = np.flatnonzero(lengths == n)
             for part in np.array_split(of_length, -(-len(of_length) // 20_000)):
-                at = starts[part]
-                forward = np.zeros((n + 1, len(part), len(self.languages)))
-                forward[0] = 1
-                for end in range(1, n + 1):
-                    single = np.zeros(len(part), bool)
-                    for begin in range(max(0, end - LONGEST_PIECE), end):
-                        want = hashes.of(at + begin, at + end) ^ np.uint64(begin == 0)
-                        row = np.minimum(np.searchsorted(self.keys, want), len(self.keys) - 1)
-                        known = self.keys[row] == want
-                        forward[end, known] += forward[begin, known] * self.chance[row[known]]
-                        if begin == end - 1:
-                            single = known
-                    forward[end, ~single] += forward[end - 1, ~single] * OUTSIDE
-                out[part] = np.log(forward[n])
+                out[part] = self._forward(hashes, starts[part], n, chance)
         return out
 
+    def _forward(self, hashes: SpanHashes, starts: np.ndarray, n: int, chance: np.ndarray) -> np.ndarray:
+        """The same for words of n letters. Only the sums that the longest piece reaches back to
+        are kept, and they are scaled up on the way, so words may have any length."""
+        kept = np.zeros((self.longest, len(starts), chance.shape[1]))
+        kept[0], scale = 1, np.zeros((len(starts), chance.shape[1]))
+        step = max(1, LOOKUPS // len(starts))
+        for low in range(0, n, step):
+            high = min(low + step, n)
+            # pieces[k - 1, e - low - 1]: the piece of k letters that ends e letters into each word.
+            pieces = np.full((min(self.longest, high), high - low, len(starts)), len(self.keys), np.int32)
+            for k in range(1, len(pieces) + 1):
+                end = np.arange(max(low + 1, k), high + 1)[:, None]
+                want = hashes.of(starts + end - k, starts + end) ^ (end == k).astype(np.uint64)
+                row = np.minimum(np.searchsorted(self.keys, want), len(self.keys) - 1)
+                pieces[k - 1, end[0, 0] - low - 1 :] = np.where(self.keys[row] == want, row, len(self.keys))
+            for end in range(low + 1, high + 1):
+                back = min(self.longest, end)
+                own = pieces[:back, end - low - 1]
+                total = np.einsum("kwl,kwl->wl", chance[own], kept[(end - 1 - np.arange(back)) % self.longest])
+                single = own[0] == len(self.keys)
+                total[single] += kept[(end - 1) % self.longest][single] * OUTSIDE
+                kept[end % self.longest] = total
+                if end % 24 == 0:
+                    kept /= total
+                    scale += np.log(total)
+        return np.log(kept[n % self.longest]) + scale
+
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row of `docs` with lang_pred and score, the probability of that language

@@ -1,10 +1,12 @@
 """Language identification: the sum over segmentations, and accuracy on texts not learned from."""
 
+import math
 import os
+from fractions import Fraction as F
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as sql
 
 from ledgerlens.llm import language
 from ledgerlens.llm.text_blocks import SpanHashes, code_points
@@ -32,11 +34,27 @@ def test_forward_sum_is_the_sum_over_all_segmentations():
     assert got == pytest.approx(np.array([[total(w, 0, k) for k in (0, 1)] for w in words]))
 
 
+def test_words_of_any_length():
+    """Long words have the sum of their segmentations too, in the logarithm of whole fractions."""
+    chance = {"▁a": F(1, 5), "a": F(1, 10), "ab": F(1, 7), "ba": F(1, 9), "abababababababab": F(1, 3)}
+    _, points, at = code_points([p.removeprefix("▁") for p in chance])
+    keys = SpanHashes(points).of(at[:-1], at[1:]) ^ np.array([p[0] == "▁" for p in chance], np.uint64)
+    order = np.argsort(keys)
+    model = language.LanguageModel(["x"], keys[order], np.array([[float(c)] for c in chance.values()])[order])
+    for word in ("ab" * 11, "ab" * 60 + "cba", "c" * 400):
+        total = [F(1)]
+        for end in range(1, len(word) + 1):
+            total.append(sum(chance.get("▁" * (b == 0) + word[b:end], F(language.OUTSIDE) if end - b == 1 else 0) * total[b] for b in range(max(0, end - 16), end)))
+        _, points, at = code_points([word, word])
+        want = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+        assert model.log_chances(points, at[:-1], at[1:]) == pytest.approx(np.array([[want], [want]]))
+
+
 def test_accuracy_on_other_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     model = language.LanguageModel.fit(docs.where("doc_id % 2 = 0"), PATH)
     got = language.identify(docs.where("doc_id % 2 = 1 AND lang IS NOT NULL"), model)
-    right, score, n = got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.min("score"), F.count("*")).first()
+    right, score, n = got.agg(sql.avg((sql.col("lang") == sql.col("lang_pred")).cast("int")), sql.min("score"), sql.count("*")).first()
     assert n > 400 and right > 0.97 and score > 0
 
 
