@@ -229,6 +229,13 @@ def budget_coverage_gaps(ledger: DataFrame, budget: DataFrame) -> DataFrame:
     )
 
 
+def monthly_budgets(budget: DataFrame) -> DataFrame:
+    """The budget of each department, year and month 1 to 12 that has one."""
+    planned = budget.filter(F.col("department").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
+    planned = planned.groupBy("department", "year", "month").agg(money_sum("budget_amount").alias("budget"))
+    return planned.filter(F.col("budget").isNotNull())
+
+
 def budget_breach_dates(ledger: DataFrame, budget: DataFrame) -> DataFrame:
     """The day on which each department's normal spend passed its budget for the month.
 
@@ -236,9 +243,7 @@ def budget_breach_dates(ledger: DataFrame, budget: DataFrame) -> DataFrame:
     payments within a day doesn't matter and no window holds more than a month's days.
     Months without a budget give no row; breach_date is NULL where the budget held.
     """
-    keys = ["department", "year", "month"]
-    planned = budget.filter(F.col("department").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
-    planned = planned.groupBy(*keys).agg(money_sum("budget_amount").alias("budget")).filter(F.col("budget").isNotNull())
+    keys, planned = ["department", "year", "month"], monthly_budgets(budget)
     daily = normal_spend(ledger).filter(F.col("amount").isNotNull() & F.col("txn_date").isNotNull())
     daily = daily.groupBy(*keys, "txn_date").agg(money_sum("amount").alias("spend"))
     upto = Window.partitionBy(*keys).orderBy("txn_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
