@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,9 @@ REVIEW_OUTPUTS = (
 )
 
 
+WRITES_AT_ONCE = 4
+
+
 def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir: str,
                fmt: str = "parquet", source_fmt: str = "parquet") -> DataFrame:
     """Clean both inputs, answer the four questions, write every result
@@ -169,18 +173,20 @@ def run_review(spark: SparkSession, ledger_path: str, budget_path: str, out_dir:
 
 def write_results(ledger: DataFrame, budget: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
     """Answer the review's questions from a clean ledger and budget. `write` takes each
-    result with its name and returns it read back."""
-    report = write(variance.budget_vs_actual(ledger, budget), "budget_vs_actual")
-    return {
-        "budget_vs_actual": report,
-        "top_categories": write(spend.top_categories(ledger, 15), "top_categories"),
-        "top_vendors": write(spend.top_vendors(ledger, 10), "top_vendors"),
-        "anomalies": write(spend.list_anomalies(ledger), "anomalies"),
-        "refunds": write(spend.refunds_by_department(ledger), "refunds"),
-        "monthly_budget_vs_actual": write(variance.monthly_budget_vs_actual(ledger, budget), "monthly_budget_vs_actual"),
-        "monthly_totals": write(spend.monthly_totals(ledger), "monthly_totals"),
-        "overall_summary": write(variance.overall_summary(ledger, budget, report), "overall_summary"),
+    result with its name and returns it read back; those that don't need each other are
+    written side by side, as most are too small to fill a cluster."""
+    results = {
+        "budget_vs_actual": variance.budget_vs_actual(ledger, budget),
+        "top_categories": spend.top_categories(ledger, 15),
+        "top_vendors": spend.top_vendors(ledger, 10),
+        "anomalies": spend.list_anomalies(ledger),
+        "refunds": spend.refunds_by_department(ledger),
+        "monthly_budget_vs_actual": variance.monthly_budget_vs_actual(ledger, budget),
+        "monthly_totals": spend.monthly_totals(ledger),
     }
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        written = dict(zip(results, pool.map(write, results.values(), results), strict=True))
+    return written | {"overall_summary": write(variance.overall_summary(ledger, budget, written["budget_vs_actual"]), "overall_summary")}
 
 
 def expense_review_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
