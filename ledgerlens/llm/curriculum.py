@@ -108,7 +108,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, schedules: tuple[
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, in the order of training. Rows that
     repeat a doc_id and text share the positions that the mix gives them, each one once."""
-    taken = mixed.where("times > 0").select("doc_id", "draw", F.explode("positions").alias("at")).distinct()
+    taken = mixed.where("times > 0").select("doc_id", "draw", F.explode("positions").alias("moment"))
+    # Whole numbers, as a window compares fractions in another form than a range does and would shuffle rows out of order.
+    taken = taken.select("doc_id", "draw", F.floor(F.col("moment") * 2**52).alias("at")).distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("draw"))
     rows = rows.alias("r").join(taken.alias("t"), F.expr("r.row.doc_id <=> t.doc_id AND r.draw = t.draw")).select("row", "t.*")
     # The range keeps equal positions together, so finding repeated rows takes no further shuffle.

@@ -59,7 +59,8 @@ def test_order_follows_the_schedules(spark):
     mixed = curriculum.mix(docs)
     order = curriculum.training_order(docs, mixed)
     assert order.columns == docs.columns
-    assert order.count() == sum(r.times for r in mixed.collect())
+    positions = sorted((p, r.doc_id) for r in mixed.collect() for p in r.positions)
+    assert [r.doc_id for r in order.collect()] == [i for _, i in positions]
     early = {}
     for r in mixed.collect():
         for p in r.positions:
