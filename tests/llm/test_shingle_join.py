@@ -45,8 +45,9 @@ def test_texts_with_a_few_changes(spark, words, percent):
     assert found(docs, words, percent) == plain(rows, words, percent)
 
 
-def test_a_notice_on_every_document(spark):
+def test_a_notice_on_every_document(spark, monkeypatch):
     """Unrelated texts that share a notice: pairs to compare grow with the documents, not with their square."""
+    monkeypatch.setattr(shingle_join, "COMMON", 10)  # so that a few hundred documents are many
     notice, pairs = samples.sentence(99, 24), []
     for n in (300, 600):
         rows = [(i, f"{samples.sentence(i + 1, 200 + i % 5 * 60, 10**6)} {notice}") for i in range(n)]
@@ -54,7 +55,7 @@ def test_a_notice_on_every_document(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
         tiles = shingle_join.telling_tiles(shingle_join.tile_rows(shingle_join.tiled(docs, 5, 80)))
         pairs.append(tiles.groupBy("tile").count().selectExpr("sum(count * (count - 1) / 2)").first()[0])
-    assert pairs[1] < 3 * pairs[0]
+    assert pairs[1] < 2.6 * pairs[0]
     assert found(docs, 5, 80) == plain(rows, 5, 80)
 
 
