@@ -21,6 +21,8 @@ MOST_REPEATS = 3
 SCHEDULES = ((1.0, 1.0), (0.5, 1.5), (1.5, 0.5))
 #: Documents of a source are summed up in so many groups, so that a large source is not one task.
 GROUPS = 1024
+#: Training is sorted in so many stretches of equal length.
+STRETCHES = 1 << 14
 
 
 def word_count(text: Column) -> Column:
@@ -105,6 +107,24 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, schedules: tuple[
     )
 
 
+def with_places(mixed: DataFrame) -> DataFrame:
+    """The rows of `mixed` with `places`: where each time that a document is taken stands
+    among all of the training run, sorted by moment and counted from 0.
+
+    Moments are sorted within short stretches of training, so that no task sorts them all.
+    """
+    mixed = materialize(mixed, "mix")
+    row = F.struct(*[F.col(f"`{c}`") for c in mixed.columns])
+    taken = mixed.where("times > 0").select(row.alias("row"), F.explode("positions").alias("moment"))
+    taken = taken.withColumn("stretch", F.floor(F.col("moment") * STRETCHES))
+    past = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = taken.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).select("stretch", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("before"))
+    order = Window.partitionBy("stretch").orderBy("moment", "row.doc_id", "row.draw")
+    placed = taken.withColumn("nth", F.row_number().over(order)).join(before, "stretch")
+    placed = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.col("before") + F.col("nth") - 1)).alias("places")).select("row.*", "places")
+    return placed.unionByName(mixed.where("times = 0").withColumn("places", F.array().cast("array<long>")))
+
+
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, in the order of training. Rows that
     repeat a doc_id and text share the positions that the mix gives them, each one once."""

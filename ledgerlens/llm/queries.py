@@ -51,8 +51,9 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a training run takes, and when."""
-    return curriculum.mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    """How many words of every document a training run takes, when, and at which places of its order."""
+    mixed = curriculum.with_places(curriculum.mix(documents(spark, data_dir)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions", "places")
 
 
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,14 @@ def test_repeated_rows_are_taken_once_each(spark):
     mixed = curriculum.mix(docs)
     order = curriculum.training_order(docs, mixed)
     assert order.columns == docs.columns and order.count() == sum(r.times for r in mixed.collect()) > 0
+
+
+def test_places_number_the_training_order(spark):
+    docs = samples.table(spark, many(300) + [(300, samples.sentence(300), "en", "a", 0)] * 3 + [(None, None, None, None, 0)] * 2)
+    mixed = curriculum.with_places(curriculum.mix(docs))
+    rows = mixed.collect()
+    assert len(rows) == 305 and all(len(r.places) == r.times for r in rows)
+    order = sorted((place, moment, r.doc_id) for r in rows for place, moment in zip(r.places, r.positions, strict=True))
+    assert [place for place, _, _ in order] == list(range(len(order)))
+    assert [i for _, _, i in order] == [r.doc_id for r in curriculum.training_order(docs, mixed).collect()]
+    assert [moment for _, moment, _ in order] == sorted(moment for _, moment, _ in order)
