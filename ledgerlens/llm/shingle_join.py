@@ -13,6 +13,10 @@ Sets are told apart without comparing all pairs of documents:
 
 A group of near copies is joined by a few links first. Then only pairs from different
 groups are left to compare, and a group of thousands does not list all its pairs.
+
+Around a text that was copied and changed many times lie copies changed too much to link.
+They share parts with all others, so tiles there are large and tell little. Documents of
+such tiles meet by their rarest n-grams instead, which are the ones that a change brought in.
 """
 
 from __future__ import annotations
@@ -185,6 +189,76 @@ def telling_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.where(F.col("docs") <= COMMON).unionByName(kept.drop("band"))
 
 
+def size_class(n: int) -> int:
+    """The smallest of the set sizes that are taken together with `n`, at most a sixteenth apart."""
+    return n - n % size_step(n)
+
+
+def size_step(n: int) -> int:
+    return 1 << max(0, n.bit_length() - 5)
+
+
+def rare_lengths(n: int, percent: int) -> list[tuple[int, int, bool]]:
+    """How many of its rarest n-grams a set of `n` needs to meet every set that it links with, as
+    (size class, length, smaller) by the size class of the smaller set of the pair.
+
+    Linked sets of sizes x and y have at least s / (1 + s) (x + y) n-grams in common for a
+    similarity s. In one order of all n-grams, the first common one has only n-grams of its
+    own before it, so it is among as many as a set may have of its own, and one more."""
+    length = lambda smaller: n + percent * (smaller + n) // -(100 + percent) + 1
+    least = -(-percent * n // 100)
+    out, low = [(size_class(n), length(n), True)], size_class(least)
+    while low <= n:
+        out.append((low, length(max(low, least)), False))
+        low += size_step(low)
+    return out
+
+
+def rare_tiles(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Tiles of documents that share one of their rarest n-grams: tile, doc_id, component, n_shingles
+    and smaller, whether the row stands for the smaller set of a pair.
+
+    groups: doc_id and component of the documents to compare. An n-gram that one of them has alone makes no tile."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                shingles, at = shingle_sets(block, words)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id")[block.first : block.last].cast(pa.int64()),
+                    "shingles": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.view(np.int64)))})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, ranked in zip(batch.column("doc_id").to_pylist(), batch.column("ranked"), strict=True):
+                times, own = (ranked.values.field(k).to_numpy() for k in ("times", "shingle"))
+                parts = [(own[:length][times[:length] > 1].view(np.uint64), low, smaller) for low, length, smaller in rare_lengths(len(own), percent)]
+                tiles = np.concatenate([mixed(rare + np.uint64(low)) for rare, low, _ in parts])
+                yield pa.RecordBatch.from_pydict({
+                    "tile": tiles.view(np.int64), "doc_id": np.full(len(tiles), doc), "n_shingles": np.full(len(tiles), len(own)),
+                    "smaller": np.repeat([smaller for *_, smaller in parts], [len(rare) for rare, *_ in parts])})
+
+    sets = docs.select("doc_id", "text").join(groups, "doc_id", "left_semi").mapInArrow(collect, "doc_id long, shingles array<long>")
+    # Rows that share a doc_id may have different texts, so a set is known by its content too.
+    each = materialize(sets.select("doc_id", F.xxhash64("shingles").alias("whole"), F.explode("shingles").alias("shingle")), "crowded-sets")
+    times = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
+    ranked = each.join(times, "shingle").groupBy("doc_id", "whole").agg(F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("ranked"))
+    return ranked.select("doc_id", "ranked").mapInArrow(choose, "tile long, doc_id long, n_shingles long, smaller boolean").join(groups, "doc_id")
+
+
+def pairs_of_rare(tiles: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents from different groups that share one of `rare_tiles`.
+
+    One of the two is outside the tile's largest group, so rows of that group are not held against each other."""
+    sizes = tiles.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("tile")
+    largest = sizes.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rows = tiles.join(largest.drop("groups"), "tile").withColumn("inside", F.expr("component = largest"))
+    x = rows.where("smaller").withColumn("other", F.explode(F.expr("IF(inside, array(false), array(false, true))")))
+    ordered = "(x.n_shingles < y.n_shingles OR x.n_shingles = y.n_shingles AND x.doc_id < y.doc_id)"
+    met = F.expr(f"x.tile = y.tile AND x.other = y.inside AND x.component <> y.component AND {ordered}")
+    return x.alias("x").join(rows.where("NOT smaller").alias("y"), met).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def may_link(a: str, b: str, percent: int, signature: str = "signature", bits: int = BITS) -> Column:
     """Whether sizes and signatures of two sets allow them to link."""
     differ = " + ".join(f"bit_count({a}.{signature}[{k}] ^ {b}.{signature}[{k}])" for k in range(bits // 64))
@@ -262,15 +336,19 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # All other pairs that share a tile, unless they are in one group already.
     of = groups.select(F.col("node").alias("doc_id"), "component")
-    placed = telling_tiles(tiles.select("tile", "doc_id", "room", "docs")).select("tile", "doc_id").join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    common = (F.col("docs") > COMMON).alias("common")
+    placed = telling_tiles(tiles.select("tile", "doc_id", "room", "docs")).select("tile", "doc_id", common).join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = materialize(placed, "grouped-tiles")
     discard(tiles)
     mixed_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("tile")
     step = TILE_BITS // 64
     folded = ", ".join(" ^ ".join(f"signature[{k}]" for k in range(i, BITS // 64, step)) for i in range(step))
-    open_tiles = placed.join(mixed_tiles, "tile", "left_semi").join(signed.selectExpr("doc_id", "n_shingles", f"array({folded}) AS folded"), "doc_id")
+    placed = placed.join(mixed_tiles, "tile", "left_semi")
+    crowded = materialize(placed.where("common").select("doc_id", "component").distinct(), "crowded")
+    open_tiles = placed.where("NOT common").join(signed.selectExpr("doc_id", "n_shingles", f"array({folded}) AS folded"), "doc_id")
     shared = F.expr("x.tile = y.tile AND x.component < y.component") & may_link("x", "y", percent, "folded", TILE_BITS)
-    rest = open_tiles.alias("x").join(open_tiles.alias("y"), shared).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    rest = open_tiles.alias("x").join(open_tiles.alias("y"), shared).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    rest = rest.unionByName(pairs_of_rare(materialize(rare_tiles(docs, crowded, words, percent), "rare-tiles"))).distinct()
     rest = rest.join(signed.alias("x"), F.expr("a = x.doc_id")).join(signed.alias("y"), F.expr("b = y.doc_id")).where(may_link("x", "y", percent))
     rest = materialize(rest.select("a", "b"), "other-pairs")
     found = components(links.unionByName(linked(docs, rest, words, percent)))

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingle_join
 from tests.llm import samples
@@ -30,8 +31,10 @@ def found(docs, words, percent):
 
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_texts_with_a_few_changes(spark, words, percent):
+@pytest.mark.parametrize("common", [50, 2])
+def test_texts_with_a_few_changes(spark, monkeypatch, words, percent, common):
     """Chains of copies, each with a few words changed, so that many pairs are just above or below the threshold."""
+    monkeypatch.setattr(shingle_join, "COMMON", common)
     pick = random.Random(words)
     rows = []
     for _ in range(60):
@@ -71,6 +74,33 @@ def test_many_near_copies_with_a_notice(spark):
     assert found(docs, 5, 80) == plain(rows, 5, 80)
 
 
+def test_copies_changed_too_much_to_link(spark, monkeypatch):
+    """A text copied many times, with few or many changes: documents that don't link share parts
+    with all others, and still the comparisons grow with the documents, not with their square."""
+    monkeypatch.setattr(shingle_join, "COMMON", 10)  # so that a few hundred documents are many
+    compared, rare_tiles = [], shingle_join.rare_tiles
+
+    def counted(*args):
+        tiles = shingle_join.materialize(rare_tiles(*args))
+        met = F.expr("x.tile = y.tile AND x.smaller AND NOT y.smaller AND x.component < y.component")
+        compared.append((args[1].count(), tiles.alias("x").join(tiles.alias("y"), met).count()))
+        return tiles
+
+    monkeypatch.setattr(shingle_join, "rare_tiles", counted)
+    text = samples.sentence(5, 400, 10**6).split()
+    for n in (150, 300):
+        rows = []
+        for i in range(n):
+            words = list(text)
+            for k in random.Random(i).sample(range(400), (1, 3, 14, 16, 18)[i % 5]):
+                words[k] = f"n{i}x{k}"
+            rows.append((i, " ".join(words)))
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+        assert found(docs, 5, 80) == plain(rows, 5, 80)
+    assert compared[0][0] > 80 and compared[1][0] > 160
+    assert all(pairs < 20 * crowded for crowded, pairs in compared)
+
+
 def test_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
     assert found(docs, 3, 90) == plain([tuple(r) for r in docs.collect()], 3, 90)
