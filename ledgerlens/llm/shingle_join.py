@@ -239,8 +239,10 @@ def rare_tiles(docs: DataFrame, groups: DataFrame, words: int, percent: int) ->
                     "smaller": np.repeat([smaller for *_, smaller in parts], [len(rare) for rare, *_ in parts])})
 
     sets = docs.select("doc_id", "text").join(groups, "doc_id", "left_semi").mapInArrow(collect, "doc_id long, shingles array<long>")
-    # Rows that share a doc_id may have different texts, so a set is known by its content too.
-    each = materialize(sets.select("doc_id", F.xxhash64("shingles").alias("whole"), F.explode("shingles").alias("shingle")), "crowded-sets")
+    # Rows that share a doc_id may have different texts, so a set is known by its content too. It is
+    # hashed in a step of its own: beside the explode, Spark would hash the whole set again for each n-gram.
+    sets = sets.withColumn("whole", F.xxhash64("shingles"))
+    each = materialize(sets.select("doc_id", "whole", F.explode("shingles").alias("shingle")), "crowded-sets")
     times = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
     ranked = each.join(times, "shingle").groupBy("doc_id", "whole").agg(F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("ranked"))
     return ranked.select("doc_id", "ranked").mapInArrow(choose, "tile long, doc_id long, n_shingles long, smaller boolean").join(groups, "doc_id")
